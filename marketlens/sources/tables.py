@@ -41,7 +41,7 @@ def output_root(spark: SparkSession, tables_dir: str) -> str:
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or checkpoint_root(spark)
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/marketlens/{tag}"
+    return f"{base.rstrip('/')}/marketlens_tables/{tag}"
 
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:

@@ -2,10 +2,12 @@
 
 Plain Parquet overwrite deletes the old files before the new ones exist, so a
 failed load would leave no warehouse at all. Here every write goes to a fresh
-folder ``<path>/data-<n>-<random>``; only when Spark has committed it is a row appended to
+folder ``<path>/commit=<n>_<random>``; only when Spark has committed it is a row appended to
 the commit log ``<path>/_log`` (itself a Parquet table written by Spark). A
 reader sees the data of the last replace plus the appends after it, so an
 interrupted write is simply invisible and the previous version stays readable.
+The commit folders are read as partitions of ``<path>``, so tables that are
+themselves partitioned (``country=...``) read back across many commits.
 
 Commits can carry a ``token`` (for example a streaming batch id); committing a
 token that is already in the log is a no-op, which makes replays idempotent.
@@ -69,11 +71,23 @@ class VersionedTable:
         folders = self.live_folders()
         if not folders:
             raise FileNotFoundError(f"table {self.path} has no committed version")
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        reader = self.spark.read
+        return self._read_folders(folders, schema)
+
+    def _read_folders(self, folders: list[str], schema: str | None) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        df = reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("commit")
+        if schema is not None:
+            df = df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
+        return df
+
+    def read_version(self, version: int, schema: str | None = None) -> DataFrame:
+        """Only the rows written by one commit (for example one append)."""
+        folders = [folder for v, folder, _, _ in self._log() if v == version]
+        if not folders:
+            raise FileNotFoundError(f"table {self.path} has no version {version}")
+        return self._read_folders(folders[:1], schema)
 
     def read_or_empty(self, schema: str) -> DataFrame:
         if not self.live_folders():
@@ -88,7 +102,7 @@ class VersionedTable:
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        folder = f"data-{version}-{uuid.uuid4().hex[:8]}"
+        folder = f"commit={version}_{uuid.uuid4().hex[:8]}"
         writer.parquet(f"{self.path}/{folder}")
         self._commit(version, folder, mode, token)
         return version
