@@ -40,3 +40,19 @@ def parsed_body(body: Column) -> Column:
 def products_array(parsed: Column) -> Column:
     """``data.products`` of a parsed body when it is an array, else NULL."""
     return F.try_variant_get(parsed, "$.data.products", "array<variant>")
+
+
+_PRODUCT_TEXTS = T.StructType(
+    [T.StructField("data", T.StructType([T.StructField("products", T.ArrayType(T.StringType()))]))]
+)
+
+
+def product_texts(body: Column) -> Column:
+    """Elements of ``data.products`` as compact JSON texts.
+
+    Each element's structure is copied token by token, so numbers keep their
+    kind (``5.0`` stays ``5.0``) and non-ASCII text is kept as is. Only use it
+    on bodies already known to be valid: on broken JSON the reader may return
+    partial results.
+    """
+    return F.from_json(body, _PRODUCT_TEXTS).getField("data").getField("products")
