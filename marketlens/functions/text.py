@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python code of this module runs on executors; ship it with the task so they
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PREFIX_LENGTH = 15
 
 
