@@ -47,11 +47,13 @@ def _normalise(value):
     return _SPACE_RUN.sub(" ", folded).strip()
 
 
-@F.pandas_udf(T.StringType())
-def normalise_title(titles: pd.Series) -> pd.Series:
-    """NFKC, lower-case, every run of white space to one space, trimmed.
-
-    Spark SQL has no Unicode normalisation, so this is an Arrow-batched helper;
-    callers apply it to distinct titles only.
-    """
+def _normalise_batch(titles: pd.Series) -> pd.Series:
     return titles.map(_normalise)
+
+
+# NFKC, lower-case, every run of white space to one space, trimmed. Spark SQL
+# has no Unicode normalisation, so this is an Arrow-batched helper; callers
+# apply it to distinct titles only. It is declared non-deterministic so the
+# optimizer keeps a distinct placed below it instead of merging it away and
+# running Python on every row.
+normalise_title = F.pandas_udf(_normalise_batch, T.StringType()).asNondeterministic()

@@ -38,16 +38,22 @@ def word_sets(titles: DataFrame) -> DataFrame:
 
 
 def minhash_bands(words: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(title, words, band, bucket) for every band of every title."""
-    mins = [
-        F.array_min(F.transform(F.col("words"), lambda w, i=i: F.xxhash64(F.lit(i), w)))
-        for i in range(bands * rows)
-    ]
-    buckets = [
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows : (b + 1) * rows]).alias("bucket"))
-        for b in range(bands)
-    ]
-    return words.select("title", "words", F.explode(F.array(*buckets)).alias("b")).select(
+    """(title, words, band, bucket) for every band of every title.
+
+    The signature is one nested higher-order expression (hash function i is
+    ``xxhash64(i, word)``), so the generated code stays small whatever the
+    number of hash functions.
+    """
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
+        lambda i: F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(i, w))),
+    )
+    buckets = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("_sig"), b * rows + 1, rows)).alias("bucket")),
+    )
+    with_sig = words.select("title", "words", signature.alias("_sig"))
+    return with_sig.select("title", "words", F.explode(buckets).alias("b")).select(
         "title", "words", "b.band", "b.bucket"
     )
 
