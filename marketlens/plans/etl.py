@@ -129,8 +129,11 @@ def run_restartable_load(
     products = page_ops.unnest_products(classified)
     wanted = classified.where(page_ops.is_valid()).select(*PAGE_IDENTITY)
 
+    # Valid pages without products have nothing to archive, so only pages with
+    # products can be pending.
+    with_products = classified.where(F.col("status") == "ok").select(*PAGE_IDENTITY)
     archived_pages = tables.archive.read_or_empty(ARCHIVE_DDL).select(*PAGE_IDENTITY).distinct()
-    todo = wanted.join(archived_pages, list(PAGE_IDENTITY), "left_anti")
+    todo = with_products.join(archived_pages, list(PAGE_IDENTITY), "left_anti")
     batches = sorted(r.country for r in todo.select("country").distinct().collect())
     done = 0
     for country in batches:
