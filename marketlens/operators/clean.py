@@ -46,9 +46,11 @@ def clean_listings(products: DataFrame, markets: DataFrame, doc: str = "doc", de
     without a markets row are dropped (report them with
     ``markets.unknown_markets``); the market's title rule is applied; money,
     rating and counts are parsed; twelve product keys plus ``country`` are
-    kept. One projection after a broadcast join: no shuffle of the products.
+    kept. Documents are parsed once, before a broadcast join with the markets,
+    and one projection follows: no shuffle of the products.
     """
-    ruled = with_fields(attach_market(products.select("country", doc), markets), doc)
+    parsed = with_fields(products.select("country", doc), doc).drop(doc)
+    ruled = attach_market(parsed, markets)
     return ruled.where(title_rule(field("product_title"), F.col("required_prefix"))).select(
         *clean_columns(decimal_comma)
     )

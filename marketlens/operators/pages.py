@@ -68,8 +68,18 @@ def is_valid(status_col: str = "status"):
     return F.col(status_col).isin(*VALID_STATUSES)
 
 
+def fetch_statuses(responses: DataFrame) -> DataFrame:
+    """Status and product count of every distinct fetch.
+
+    Copies of a fetch are identical, so each row is classified where it is
+    read and only the narrow result is deduplicated: bodies never cross the
+    shuffle.
+    """
+    return with_status(responses).select(*FETCH_KEY, "status", "product_count").dropDuplicates(list(FETCH_KEY))
+
+
 def validate_landed_pages(responses: DataFrame) -> DataFrame:
-    return with_status(distinct_fetches(responses)).select(*FETCH_KEY, "status", "product_count")
+    return fetch_statuses(responses)
 
 
 def unnest_products(classified: DataFrame, keep=FETCH_KEY) -> DataFrame:
@@ -82,7 +92,7 @@ def unnest_products(classified: DataFrame, keep=FETCH_KEY) -> DataFrame:
 
 def page_fetch_health(responses: DataFrame) -> DataFrame:
     """Fetch counts per market and UTC day, split by status."""
-    classified = with_status(distinct_fetches(responses))
+    classified = fetch_statuses(responses)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     counts = [F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("ok", "empty", "no_data", "failed", "malformed")]
     return classified.groupBy("country", day.alias("day")).agg(F.count(F.lit(1)).alias("fetches"), *counts)
@@ -90,16 +100,15 @@ def page_fetch_health(responses: DataFrame) -> DataFrame:
 
 def run_completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per load run: distinct fetches, pages, and pages whose latest fetch in the run is valid."""
-    fetches = distinct_fetches(responses)
+    fetches = fetch_statuses(responses)
     fetch_counts = fetches.groupBy("run_id").agg(F.count(F.lit(1)).alias("fetches"))
     latest_in_run = (
         fetches.groupBy("run_id", *PAGE_KEY)
-        .agg(F.max(F.struct("fetched_at", "status_code", "body")).alias("l"))
-        .select("run_id", "l.fetched_at", "l.status_code", "l.body")
+        .agg(F.max(F.struct("fetched_at", "status")).alias("l"))
+        .select("run_id", F.col("l.status").alias("status"))
     )
     page_counts = (
-        with_status(latest_in_run)
-        .groupBy("run_id")
+        latest_in_run.groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("pages"), F.count(F.when(is_valid(), 1)).alias("valid_pages"))
     )
     zero = F.lit(0).cast("bigint")

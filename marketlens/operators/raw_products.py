@@ -28,6 +28,16 @@ def with_fields(df: DataFrame, doc: str = "doc") -> DataFrame:
     return df.withColumn(FIELDS, product_fields(F.col(doc)))
 
 
+def parsed_distinct_rows(df: DataFrame, key=ARCHIVE_ROW_KEY, doc: str = "doc", fields=None) -> DataFrame:
+    """``key`` plus the parsed ``_fields`` of each distinct row.
+
+    Parsing comes before dropping copies, so the deduplicating shuffle moves
+    the narrow parsed fields instead of whole documents.
+    """
+    parsed = product_fields(F.col(doc)) if fields is None else product_fields(F.col(doc), fields)
+    return df.select(*key, parsed.alias(FIELDS)).dropDuplicates(list(key))
+
+
 def field(name: str) -> Column:
     return F.col(f"{FIELDS}.{name}")
 
