@@ -9,6 +9,10 @@ interrupted write is simply invisible and the previous version stays readable.
 The commit folders are read as partitions of ``<path>``, so tables that are
 themselves partitioned (``country=...``) read back across many commits.
 
+A table has one writer at a time (one job, or one streaming query); the
+writer keeps the log it has read and extends it with its own commits instead
+of reading it again after every write.
+
 Commits can carry a ``token`` (for example a streaming batch id); committing a
 token that is already in the log is a no-op, which makes replays idempotent.
 """
@@ -30,14 +34,17 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
+        self._known_log: list[tuple[int, str, str, str | None]] | None = None
 
     # -- commit log -------------------------------------------------------------
     def _log(self) -> list[tuple[int, str, str, str | None]]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
-        except AnalysisException:
-            return []
-        return sorted((r.version, r.folder, r.mode, r.token) for r in rows)
+        if self._known_log is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log").collect()
+            except AnalysisException:
+                rows = []
+            self._known_log = sorted((r.version, r.folder, r.mode, r.token) for r in rows)
+        return list(self._known_log)
 
     def _commit(self, version: int, folder: str, mode: str, token: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -45,6 +52,7 @@ class VersionedTable:
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.path}/_log"
         )
+        self._known_log = sorted(self._log() + [(version, folder, mode, token)])
 
     def exists(self) -> bool:
         return bool(self._log())
