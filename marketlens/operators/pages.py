@@ -126,3 +126,52 @@ def run_completeness(runs: DataFrame, responses: DataFrame) -> DataFrame:
             (F.coalesce("pages", zero) - F.coalesce("valid_pages", zero)).alias("invalid_pages"),
         )
     )
+
+
+LATENESS_BOUND = "INTERVAL 14 DAYS"
+
+
+def hour_start(ts: str):
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def landing_delays(responses: DataFrame, lateness: str = LATENESS_BOUND) -> DataFrame:
+    """Distinct fetches with their hour, delay between fetch and landing (seconds)
+    and whether they landed beyond ``lateness`` after their hour closed."""
+    fetches = responses.select(*FETCH_KEY, "landed_at").dropDuplicates(list(FETCH_KEY))
+    window_start = hour_start("fetched_at")
+    deadline = window_start + F.expr("INTERVAL 1 HOUR") + F.expr(lateness)
+    return fetches.select(
+        *FETCH_KEY,
+        "landed_at",
+        window_start.alias("window_start"),
+        (F.unix_micros("landed_at") - F.unix_micros("fetched_at")).alias("_delay_us"),
+        (F.col("landed_at") > deadline).alias("too_late"),
+    )
+
+
+def late_landed_fetches(responses: DataFrame, lateness: str = LATENESS_BOUND) -> DataFrame:
+    """Fetches that landed later than ``lateness`` after their hour closed."""
+    return landing_delays(responses, lateness).where("too_late").select(
+        *FETCH_KEY,
+        "landed_at",
+        "window_start",
+        (F.col("_delay_us") / 86_400_000_000).cast("double").alias("days_late"),
+    )
+
+
+def landing_delay_by_market(responses: DataFrame, lateness: str = LATENESS_BOUND) -> DataFrame:
+    """Per market and UTC day of fetch: fetches, mean and longest delay to landing,
+    and how many landed beyond the lateness bound."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    return (
+        landing_delays(responses, lateness)
+        .groupBy("country", day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("fetches"),
+            (F.avg("_delay_us") / 1_000_000).cast("double").alias("mean_delay_seconds"),
+            (F.max("_delay_us") / 1_000_000).cast("double").alias("max_delay_seconds"),
+            F.count(F.when(F.col("too_late"), 1)).alias("too_late"),
+        )
+    )

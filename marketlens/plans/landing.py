@@ -138,3 +138,13 @@ def stale_landed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = t.search_responses.groupBy(*PAGE_KEY).agg(F.max("fetched_at").alias("latest_fetched_at"))
     return landed.join(requests, list(PAGE_KEY), "left_anti")
 
+
+
+def late_landed_fetches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches that reached the landing zone more than 14 days after their hour closed."""
+    return page_ops.late_landed_fetches(Inputs(spark, tables_dir).search_responses)
+
+
+def landing_delay_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between fetching and landing, per market and day."""
+    return page_ops.landing_delay_by_market(Inputs(spark, tables_dir).search_responses)

@@ -58,3 +58,19 @@ FROM search_responses l
 WHERE NOT EXISTS (SELECT 1 FROM ({REQUESTS}) q
                   WHERE q.search_id = l.search_id AND q.country = l.country AND q.page = l.page)
 GROUP BY 1, 2, 3"""
+
+_HOUR = "to_timestamp(floor(epoch(fetched_at) / 3600) * 3600)"
+_DELAYS = f"""SELECT DISTINCT search_id, run_id, country, page, fetched_at, landed_at,
+  {_HOUR} AS window_start,
+  (epoch_us(landed_at) - epoch_us(fetched_at)) AS delay_us,
+  landed_at > {_HOUR} + INTERVAL 1 HOUR + INTERVAL 14 DAY AS too_late
+FROM search_responses"""
+
+LATE_LANDED_FETCHES_SQL = f"""SELECT search_id, run_id, country, page, fetched_at, landed_at, window_start,
+  delay_us / 86400000000.0 AS days_late
+FROM ({_DELAYS}) WHERE too_late"""
+
+LANDING_DELAY_SQL = f"""SELECT country, {utc_day('fetched_at')} AS day, count(*) AS fetches,
+  avg(delay_us) / 1000000.0 AS mean_delay_seconds, max(delay_us) / 1000000.0 AS max_delay_seconds,
+  count(*) FILTER (WHERE too_late) AS too_late
+FROM ({_DELAYS}) GROUP BY 1, 2"""

@@ -40,11 +40,6 @@ def deduplicated(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
     return stream.withWatermark("landed_at", copy_delay).dropDuplicatesWithinWatermark(list(FETCH_KEY))
 
 
-def hour_start(ts):
-    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
-
-
 def status_windows_handler(windows: VersionedTable, late: VersionedTable, lateness: _dt.timedelta):
     """Hourly counts per market; a fetch counts when it landed at most ``lateness``
     after its window closed, otherwise it goes to the late report. A window's
@@ -52,7 +47,7 @@ def status_windows_handler(windows: VersionedTable, late: VersionedTable, latene
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = token(batch_id)
-        classified = page_ops.with_status(batch).withColumn("window_start", hour_start(F.col("fetched_at")))
+        classified = page_ops.with_status(batch).withColumn("window_start", page_ops.hour_start("fetched_at"))
         deadline = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.lit(lateness)
         classified = classified.withColumn("_counted", F.col("landed_at") <= deadline).cache()
         if not late.has_token(tag):

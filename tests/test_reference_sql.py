@@ -56,6 +56,8 @@ CASES = [
     (landing.run_completeness_job, landing_sql.RUN_PAGE_SUMMARY_SQL),
     (landing.pages_to_refetch_job, landing_sql.PAGES_TO_REFETCH_SQL),
     (landing.stale_landed_pages_job, landing_sql.STALE_PAGES_SQL),
+    (landing.late_landed_fetches_job, landing_sql.LATE_LANDED_FETCHES_SQL),
+    (landing.landing_delay_by_market_job, landing_sql.LANDING_DELAY_SQL),
     (archive.archive_dedup_job, archive_sql.DEDUPLICATED_ARCHIVE_SQL),
     (archive.archive_load_counts_job, archive_sql.LOAD_COUNTS_SQL),
     (archive.daily_listing_counts_job, archive_sql.DAILY_COUNTS_SQL),
