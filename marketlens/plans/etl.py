@@ -2,7 +2,9 @@
 
 Flow of one load:
 
-1. keep each page's latest fetch (``latest_pages``) and classify it;
+1. keep each page's latest fetch (``latest_pages``), classify it, and stage
+   the result once as a table partitioned by market, which every later step
+   reads (market batches read only their partition);
 2. quarantine invalid latest pages (with their status) and pages of
    countries without a markets row;
 3. refuse to go on when no latest page is valid;
@@ -38,6 +40,10 @@ ARCHIVE_DDL = (
 ARCHIVE_COLUMNS = ("search_id", "run_id", "country", "page", "fetched_at", "position", "doc")
 QUARANTINE_DDL = "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, reason STRING"
 PAGE_IDENTITY = ("search_id", "country", "page", "fetched_at")
+LATEST_DDL = (
+    "search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, status_code INT, "
+    "error STRING, body STRING, status STRING, product_count INT"
+)
 
 
 class NoValidPages(RuntimeError):
@@ -49,9 +55,10 @@ class LoadInterrupted(RuntimeError):
 
 
 class LoadTables:
-    """Where one load keeps its archive, quarantine and warehouse."""
+    """Where one load keeps its staged pages, archive, quarantine and warehouse."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str):
+        self.latest = output_table(spark, tables_dir, job, "latest_pages", partition_by=("country",))
         self.archive = output_table(spark, tables_dir, job, "archive", partition_by=("country",))
         self.quarantine = output_table(spark, tables_dir, job, "quarantine")
         self.warehouse = output_table(spark, tables_dir, job, "warehouse")
@@ -65,6 +72,13 @@ def classified_latest_pages(responses: DataFrame) -> DataFrame:
     return page_ops.with_status(page_ops.latest_pages(responses))
 
 
+def stage_latest_pages(responses: DataFrame, tables: LoadTables) -> DataFrame:
+    """Write every page's latest fetch with its status once and return the staged table."""
+    columns = [f.split(" ")[0] for f in LATEST_DDL.split(", ")]
+    tables.latest.overwrite(classified_latest_pages(responses).select(*columns))
+    return tables.latest.read(LATEST_DDL)
+
+
 def quarantined_pages(classified: DataFrame, markets: DataFrame) -> DataFrame:
     """Invalid latest pages with their status, and valid pages of unknown countries."""
     known = market_rules(markets).select("country", F.lit(True).alias("_known"))
@@ -90,7 +104,7 @@ def _clean(archived: DataFrame, markets: DataFrame) -> DataFrame:
 
 def run_load(spark: SparkSession, responses: DataFrame, markets: DataFrame, tables: LoadTables) -> DataFrame:
     """One full load (steps 1-5 above); returns the new warehouse table."""
-    classified = classified_latest_pages(responses)
+    classified = stage_latest_pages(responses, tables)
     tables.quarantine.overwrite(quarantined_pages(classified, markets))
     _require_valid_pages(classified)
     version = tables.archive.append(_archive_rows(page_ops.unnest_products(classified)))
@@ -123,7 +137,7 @@ def run_restartable_load(
     ``max_batches`` bounds how many market batches one call archives; a call
     that stops early raises ``LoadInterrupted`` and the next call resumes.
     """
-    classified = classified_latest_pages(responses)
+    classified = stage_latest_pages(responses, tables)
     tables.quarantine.overwrite(quarantined_pages(classified, markets))
     _require_valid_pages(classified)
     products = page_ops.unnest_products(classified)
