@@ -197,3 +197,38 @@ def archive_to_warehouse_rebuild_job(spark: SparkSession, tables_dir: str) -> Da
     warehouse.overwrite(_clean(latest_archived_batches(t.product_archive), t.markets))
     return warehouse.read(ddl(CLEAN_COLUMNS))
 
+
+
+def listings_pipeline(
+    spark: SparkSession,
+    searches: DataFrame,
+    markets: DataFrame,
+    transport,
+    landing_root: str,
+    dataset: str,
+    tables: LoadTables,
+    concurrency: int = 8,
+) -> dict[str, DataFrame]:
+    """Searches to reports: build the page requests, fetch them, land them, load
+    the warehouse and build the model layers (published as views).
+
+    The fetched pages are landed before anything reads them, so requests are
+    sent once. Only pages of the current requests are loaded: pages an earlier,
+    longer run landed under the same ``dataset`` are left out.
+    """
+    from marketlens.operators.requests import build_page_requests
+    from marketlens.sources.fetch import fetch_search_pages, land_pages
+
+    requests = build_page_requests(searches, markets)
+    land_pages(fetch_search_pages(requests, transport, concurrency).withColumn("run_id", F.lit(None).cast("bigint")),
+               landing_root, dataset)
+    landed = (
+        spark.read.parquet(landing_root)
+        .where(F.col("dataset") == dataset)
+        .join(requests.select("search_id", "country", "page"), ["search_id", "country", "page"], "left_semi")
+        .withColumn("landed_at", F.col("fetched_at"))
+    )
+    warehouse = run_load(spark, landed, markets, tables)
+    layers = model_layers(spark, warehouse, markets, money_is_float=False)
+    publish_views(spark, layers)
+    return layers
