@@ -217,13 +217,14 @@ def listings_pipeline(
     longer run landed under the same ``dataset`` are left out.
     """
     from marketlens.operators.requests import build_page_requests
-    from marketlens.sources.fetch import fetch_search_pages, land_pages
+    from marketlens.sources.fetch import fetch_search_pages, land_pages, landing_table
 
     requests = build_page_requests(searches, markets)
     land_pages(fetch_search_pages(requests, transport, concurrency).withColumn("run_id", F.lit(None).cast("bigint")),
                landing_root, dataset)
     landed = (
-        spark.read.parquet(landing_root)
+        landing_table(spark, landing_root)
+        .read()
         .where(F.col("dataset") == dataset)
         .join(requests.select("search_id", "country", "page"), ["search_id", "country", "page"], "left_semi")
         .withColumn("landed_at", F.col("fetched_at"))

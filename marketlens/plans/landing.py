@@ -34,22 +34,15 @@ def build_page_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of every page, written partitioned by country and page.
 
-    Dynamic partition overwrite replaces only the (country, page) folders
-    written; the returned rows are read back from the folder.
+    A rewrite replaces only the (country, page) partitions it writes (a new
+    commit of the landed-pages table); the returned rows are read back.
     """
     t = Inputs(spark, tables_dir)
-    latest = page_ops.latest_pages(t.search_responses, extra=())
     cols = ["search_id", "country", "page", "run_id", "fetched_at", "status_code", "error", "body"]
-    folder = f"{job_dir(spark, tables_dir, 'land_latest_pages')}/pages"
-    (
-        latest.select(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country", "page")
-        .parquet(folder)
-    )
-    schema = latest.select(*cols).schema
-    return spark.read.schema(schema).parquet(folder).select(*cols)
+    latest = page_ops.latest_pages(t.search_responses, extra=()).select(*cols)
+    table = output_table(spark, tables_dir, "land_latest_pages", "pages", partition_by=("country", "page"))
+    table.replace_partitions(latest)
+    return table.read(latest.schema).select(*cols)
 
 
 def validate_landed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

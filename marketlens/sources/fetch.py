@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from marketlens.sources.versioned import VersionedTable
+
 # Python code of this module runs on executors; ship it with the task so they
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,18 +83,20 @@ def fetch_search_pages(requests: DataFrame, transport: Transport, concurrency: i
     return spread.mapInPandas(fetch, FETCHED_SCHEMA)
 
 
+LANDING_PARTITIONS = ("dataset", "country", "page")
+
+
+def landing_table(spark, root: str) -> VersionedTable:
+    """The landed pages under ``root``, partitioned by dataset, country and page."""
+    return VersionedTable(spark, root, LANDING_PARTITIONS)
+
+
 def land_pages(fetched: DataFrame, root: str, dataset: str) -> None:
-    """Write fetched pages under ``root``, partitioned by dataset, country and page.
-    A rewrite replaces only the (dataset, country, page) folders it writes."""
+    """Land fetched pages under ``root``. A rewrite replaces only the
+    (dataset, country, page) partitions it writes; nothing is deleted."""
     from pyspark.sql import functions as F
 
-    (
-        fetched.withColumn("dataset", F.lit(dataset))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset", "country", "page")
-        .parquet(root)
-    )
+    landing_table(fetched.sparkSession, root).replace_partitions(fetched.withColumn("dataset", F.lit(dataset)))
 
 
 def empty_body() -> str:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.versioned import VersionedTable
+
 
 def write_partitioned_by_country(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as Parquet partitioned by country, replacing only the countries
-    written (dynamic partition overwrite), and return the folder's rows read back
-    with the frame's own schema (a NULL country reads back as NULL)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country")
-        .parquet(folder)
-    )
-    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    """Write ``df`` as Parquet partitioned by country into the table at ``folder``,
+    replacing only the countries written, and return the table's rows read
+    back with the frame's own schema (a NULL country reads back as NULL).
+    Earlier files are not deleted; the table's commit log hides replaced
+    countries."""
+    table = VersionedTable(spark, folder, ("country",))
+    table.replace_partitions(df)
+    return table.read(df.schema).select(*df.columns)
 
 
 def write_jdbc(

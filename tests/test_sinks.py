@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.sources.fetch import land_pages
+from marketlens.sources.fetch import land_pages, landing_table
 from marketlens.sources.jsonlines import scan_product_lines, write_product_lines
 from marketlens.sources.versioned import VersionedTable
 from marketlens.sources.warehouse import write_partitioned_by_country
@@ -69,14 +69,14 @@ def test_json_lines_round_trip_keeps_nulls_and_differing_keys(spark, folder):
     )
     target = os.path.join(folder, "lines")
     write_product_lines(lines, target)
-    raw = spark.read.text(os.path.join(target, "country=US")).collect()
+    raw = VersionedTable(spark, target, ("country",), fmt="text").read().where("country = 'US'").collect()
     assert sorted((json.loads(r.value) for r in raw), key=str) == sorted([{"x": 1, "t": "ü"}, {"y": 2, "z": None}], key=str)
     scanned = scan_product_lines(spark, target)
     assert set(scanned.columns) == {"x", "t", "y", "z", "country"}
     assert scanned.count() == 3
     write_product_lines(lines.where("country = 'US'").limit(1), target)
-    assert spark.read.text(os.path.join(target, "country=US")).count() == 1
-    assert spark.read.text(os.path.join(target, "country=BR")).count() == 1
+    counts = {r.country: r["count"] for r in scan_product_lines(spark, target).groupBy("country").count().collect()}
+    assert counts == {"US": 1, "BR": 1}
 
 
 def test_landed_pages_round_trip(spark, folder):
@@ -87,5 +87,5 @@ def test_landed_pages_round_trip(spark, folder):
     root = os.path.join(folder, "landing")
     land_pages(fetched, root, "produtos")
     land_pages(fetched.where("page = 1"), root, "produtos")
-    back = spark.read.parquet(root)
+    back = landing_table(spark, root).read()
     assert rows(back, "dataset", "country", "page", "status_code") == [("produtos", "US", 1, 200), ("produtos", "US", 2, None)]
