@@ -52,6 +52,11 @@ class Commit(NamedTuple):
     partitions: str | None
 
 
+def partition_key_text(values) -> str:
+    """The log's text for one tuple of partition values (strings or integers)."""
+    return "\u0001".join(_NULL if v is None else str(v) for v in values)
+
+
 def _partition_key(columns):
     return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in columns])
 
@@ -144,7 +149,7 @@ class VersionedTable:
         return self.read(schema)
 
     # -- writes -------------------------------------------------------------------
-    def _write(self, df: DataFrame, mode: str, token: str | None) -> int | None:
+    def _write(self, df: DataFrame, mode: str, token: str | None, replaced: list | None = None) -> int | None:
         if token is not None and self.has_token(token):
             return None
         current = self.current_version()
@@ -155,7 +160,9 @@ class VersionedTable:
         folder = f"commit={version}_{uuid.uuid4().hex[:8]}"
         writer.save(f"{self.path}/{folder}")
         partitions = None
-        if mode == "partitions":
+        if mode == "partitions" and replaced is not None:
+            partitions = json.dumps(sorted(partition_key_text(values) for values in replaced))
+        elif mode == "partitions":
             written = self.spark.read.format(self.fmt).load(f"{self.path}/{folder}")
             keys = written.select(_partition_key(self.partition_by)).distinct().collect()
             partitions = json.dumps(sorted(r[0] for r in keys))
@@ -170,8 +177,10 @@ class VersionedTable:
         """Add rows in one commit; a repeated token is skipped."""
         return self._write(df, "append", token)
 
-    def replace_partitions(self, df: DataFrame, token: str | None = None) -> int | None:
-        """Replace the partitions present in ``df``; other partitions stay as they were.
+    def replace_partitions(self, df: DataFrame, token: str | None = None, partitions: list | None = None) -> int | None:
+        """Replace the partitions present in ``df`` -- or, when given, exactly the
+        ``partitions`` listed (tuples of partition values, strings or integers),
+        so a partition can also be emptied; other partitions stay as they were.
 
         The partition values written are read back from the new folder and
         listed in the log (one entry per partition, a number bounded by the
@@ -179,7 +188,7 @@ class VersionedTable:
         """
         if not self.partition_by:
             return self.overwrite(df, token)
-        return self._write(df, "partitions", token)
+        return self._write(df, "partitions", token, partitions)
 
 
 def count_rows(df: DataFrame) -> int:

@@ -20,9 +20,11 @@ LATE_DDL = (
     "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, "
     "landed_at TIMESTAMP, window_start TIMESTAMP"
 )
-VERSIONS_DDL = "search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, status STRING"
+VERSIONS_DDL = (
+    "search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, status STRING, bucket INT"
+)
 PAGE_ROWS_DDL = (
-    "search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, "
+    "bucket INT, search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, "
     "asin STRING, currency STRING, product_minimum_offer_price DECIMAL(20,6), product_num_offers BIGINT, "
     "product_num_ratings BIGINT, product_original_price DECIMAL(20,6), product_photo STRING, "
     "product_price DECIMAL(20,6), product_star_rating INT, product_title STRING, product_url STRING, "
@@ -34,6 +36,15 @@ ARCHIVE_DDL = (
 )
 
 
+# Page-keyed state is split into this many buckets by a hash of the page, so a
+# micro-batch rewrites only the buckets holding pages it changed.
+PAGE_BUCKETS = 64
+
+
+def page_bucket():
+    return F.pmod(F.xxhash64(*PAGE_KEY), F.lit(PAGE_BUCKETS)).cast("int")
+
+
 def deduplicated(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
     """Drop stored-twice copies. Copies are equal in every column, landed_at
     included, so state only needs to live for ``copy_delay`` of landing time."""
@@ -102,8 +113,10 @@ def pages_to_warehouse_handler(
     current version only if it was fetched later; replaced pages lose their
     rows, and valid new versions of known markets bring their cleaned products.
     Valid fetches' products are appended to the archive as they arrive and
-    invalid fetches to the quarantine. Commits are ordered so that a rerun of
-    a batch after a failure redoes only what is missing.
+    invalid fetches to the quarantine. Page versions and page rows are split
+    into hash buckets of the page; a batch reads and rewrites only the buckets
+    of the pages it changes. Commits are ordered so that a rerun of a batch
+    after a failure redoes only what is missing.
     """
     rules = market_rules(markets)
 
@@ -122,21 +135,29 @@ def pages_to_warehouse_handler(
             classified.groupBy(*PAGE_KEY)
             .agg(F.max(F.struct("fetched_at", "run_id", "status", "body")).alias("n"))
             .select(*PAGE_KEY, "n.fetched_at", "n.run_id", "n.status", "n.body")
+            .withColumn("bucket", page_bucket())
         )
-        current = versions.read_or_empty(VERSIONS_DDL)
+        buckets = sorted(r.bucket for r in newest.select("bucket").distinct().collect())
+        touched = [(b,) for b in buckets]
+        current = versions.read_or_empty(VERSIONS_DDL).where(F.col("bucket").isin(*buckets))
         newer = newest.join(
             current.select(*PAGE_KEY, F.struct("fetched_at", "run_id").alias("cur")), list(PAGE_KEY), "left"
         ).where(F.col("cur").isNull() | (F.struct("fetched_at", "run_id") > F.col("cur")))
         newer = newer.drop("cur").cache()
 
         if not page_rows.has_token(tag):
-            products = page_ops.unnest_products(newer, keep=(*PAGE_KEY, "fetched_at", "run_id"))
-            kept = page_rows.read_or_empty(PAGE_ROWS_DDL).join(newer.select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
-            page_rows.overwrite(kept.unionByName(page_listing_rows(products, rules)), token=tag)
+            products = page_ops.unnest_products(newer, keep=(*PAGE_KEY, "fetched_at", "run_id", "bucket"))
+            kept = (
+                page_rows.read_or_empty(PAGE_ROWS_DDL)
+                .where(F.col("bucket").isin(*buckets))
+                .join(newer.select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
+            )
+            fresh = kept.unionByName(page_listing_rows(products, rules))
+            page_rows.replace_partitions(fresh, token=tag, partitions=touched)
         merged = current.join(newer.select(*PAGE_KEY), list(PAGE_KEY), "left_anti").unionByName(
-            newer.select(*PAGE_KEY, "fetched_at", "run_id", "status")
+            newer.select(*PAGE_KEY, "fetched_at", "run_id", "status", "bucket")
         )
-        versions.overwrite(merged, token=tag)
+        versions.replace_partitions(merged, token=tag, partitions=touched)
         newer.unpersist()
         classified.unpersist()
 
@@ -147,7 +168,7 @@ def page_listing_rows(products: DataFrame, rules: DataFrame) -> DataFrame:
     """Cleaned warehouse rows of unnested products, keeping their page identity."""
     ruled = with_fields(products.join(rules, "country"))
     kept = ruled.where(title_rule(field("product_title"), F.col("required_prefix")))
-    return kept.select("search_id", "page", "fetched_at", "run_id", *clean_columns())
+    return kept.select("bucket", "search_id", "page", "fetched_at", "run_id", *clean_columns())
 
 
 def start_pages_to_warehouse(
