@@ -40,7 +40,8 @@ def output_root(spark: SparkSession, tables_dir: str) -> str:
     input path, so jobs over two datasets never overwrite each other.
     """
     base = spark.conf.get(OUTPUT_ROOT_CONF, None) or checkpoint_root(spark)
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    source = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/marketlens_tables/{tag}"
 
 
