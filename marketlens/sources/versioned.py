@@ -191,5 +191,18 @@ class VersionedTable:
         return self._write(df, "partitions", token, partitions)
 
 
+def compact(table: VersionedTable, schema: str | None = None, max_folders: int = 32) -> bool:
+    """Rewrite the live rows into one folder once more than ``max_folders`` are live.
+
+    Many small appends or partition replaces make every read list and open
+    many folders; compaction is an ordinary overwrite commit of the same rows,
+    so readers switch to the single new folder. Returns whether it ran.
+    """
+    if len(table.layout()) <= max_folders:
+        return False
+    table.overwrite(table.read(schema))
+    return True
+
+
 def count_rows(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]

@@ -12,7 +12,7 @@ from marketlens.operators.clean import clean_columns
 from marketlens.operators.markets import market_rules
 from marketlens.operators.raw_products import field, title_rule, with_fields
 from marketlens.schema import CLEAN_COLUMNS, FETCH_KEY, PAGE_KEY, names
-from marketlens.sources.versioned import VersionedTable
+from marketlens.sources.versioned import VersionedTable, compact
 from marketlens.streaming.common import start, token
 
 WINDOW_DDL = "country STRING, window_start TIMESTAMP, fetches BIGINT, valid BIGINT, invalid BIGINT"
@@ -65,6 +65,7 @@ def status_windows_handler(windows: VersionedTable, late: VersionedTable, latene
             late.append(
                 classified.where(~F.col("_counted")).select(*FETCH_KEY, "landed_at", "window_start"), token=tag
             )
+            compact(late, LATE_DDL)
         if not windows.has_token(tag):
             add = (
                 classified.where(F.col("_counted"))
@@ -160,6 +161,8 @@ def pages_to_warehouse_handler(
         versions.replace_partitions(merged, token=tag, partitions=touched)
         newer.unpersist()
         classified.unpersist()
+        for table, ddl_text in ((page_rows, PAGE_ROWS_DDL), (versions, VERSIONS_DDL), (archive, ARCHIVE_DDL)):
+            compact(table, ddl_text)
 
     return handle
 

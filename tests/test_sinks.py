@@ -89,3 +89,18 @@ def test_landed_pages_round_trip(spark, folder):
     land_pages(fetched.where("page = 1"), root, "produtos")
     back = landing_table(spark, root).read()
     assert rows(back, "dataset", "country", "page", "status_code") == [("produtos", "US", 1, 200), ("produtos", "US", 2, None)]
+
+
+def test_compaction_keeps_rows_and_tokens(spark, folder):
+    from marketlens.sources.versioned import compact
+
+    table = VersionedTable(spark, os.path.join(folder, "t"), partition_by=("country",))
+    for i in range(5):
+        table.append(spark.createDataFrame([(i, "US" if i % 2 else "BR")], "x INT, country STRING"), token=f"b{i}")
+    table.replace_partitions(spark.createDataFrame([(9, "BR")], "x INT, country STRING"))
+    before = rows(table.read(), "x", "country")
+    assert compact(table, max_folders=3)
+    assert len(table.layout()) == 1
+    assert rows(table.read(), "x", "country") == before == [(1, "US"), (3, "US"), (9, "BR")]
+    assert table.append(spark.createDataFrame([(7, "US")], "x INT, country STRING"), token="b1") is None
+    assert not compact(table, max_folders=3)
