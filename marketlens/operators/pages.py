@@ -22,7 +22,6 @@ from marketlens.functions.json_fields import parsed_body, product_texts, product
 from marketlens.schema import FETCH_KEY, PAGE_KEY
 
 VALID_STATUSES = ("ok", "empty")
-LANDING_COLUMNS = ("search_id", "run_id", "country", "page", "fetched_at", "landed_at", "status_code", "error", "body")
 
 
 def distinct_fetches(responses: DataFrame) -> DataFrame:

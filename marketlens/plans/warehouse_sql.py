@@ -34,6 +34,9 @@ MIN_PRICE_BY_PREFIX_AND_CURRENCY_SQL = f"""SELECT substring(title, 1, 15) AS tit
   min(price) FILTER (WHERE price > 0) AS min_price
 FROM ({ENRICHED}) GROUP BY 1, 2"""
 
+# Groups prefixes equal after removing accents and lower-casing; on the Latin
+# text of the listings this is what the root collation ignoring case and
+# accents decides, while spaces and no-break spaces stay distinct.
 MIN_PRICE_BY_FOLDED_PREFIX_SQL = f"""SELECT min(p) AS title_prefix, min(price) AS min_price
 FROM (SELECT substring(title, 1, 15) AS p, price FROM ({ENRICHED}))
 GROUP BY lower(strip_accents(p))"""

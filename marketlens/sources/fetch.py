@@ -12,7 +12,6 @@ action on the returned DataFrame would send the requests again.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import sys
 import urllib.error
 import urllib.parse
@@ -97,7 +96,3 @@ def land_pages(fetched: DataFrame, root: str, dataset: str) -> None:
     from pyspark.sql import functions as F
 
     landing_table(fetched.sparkSession, root).replace_partitions(fetched.withColumn("dataset", F.lit(dataset)))
-
-
-def empty_body() -> str:
-    return json.dumps({})

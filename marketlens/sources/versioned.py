@@ -202,7 +202,3 @@ def compact(table: VersionedTable, schema: str | None = None, max_folders: int =
         return False
     table.overwrite(table.read(schema))
     return True
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]

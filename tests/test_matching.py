@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from marketlens.operators.identity import resolve_identities
+from marketlens.operators.similarity import miss_probability
 from marketlens.plans.matching import near_duplicate_titles_job, product_title_clusters_job
 from tests.conftest import dataset
 
@@ -40,6 +41,7 @@ def test_near_duplicates_against_all_pairs(spark, name):
         exact = len(words[pair[0]] & words[pair[1]]) / len(words[pair[0]] | words[pair[1]])
         assert sim == pytest.approx(exact) and sim >= 0.85
     assert truth, "the table should hold near-duplicate titles"
+    assert miss_probability(0.85) < 0.001
     assert len(set(truth) & set(found)) >= 0.95 * len(truth)
 
 

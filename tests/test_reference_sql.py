@@ -33,6 +33,7 @@ CASES = [
     (warehouse.ratings_by_country_job, warehouse_sql.RATINGS_BY_COUNTRY_SQL),
     (warehouse.min_price_by_title_prefix_job, warehouse_sql.MIN_PRICE_BY_TITLE_PREFIX_SQL),
     (warehouse.min_price_by_prefix_currency_job, warehouse_sql.MIN_PRICE_BY_PREFIX_AND_CURRENCY_SQL),
+    (warehouse.min_price_by_prefix_case_insensitive_job, warehouse_sql.MIN_PRICE_BY_FOLDED_PREFIX_SQL),
     (warehouse.ratings_share_by_country_job, warehouse_sql.RATINGS_SHARE_SQL),
     (warehouse.title_prefix_price_spread_job, warehouse_sql.TITLE_PREFIX_SPREAD_SQL),
     (warehouse.ratings_rank_per_country_job, warehouse_sql.RATINGS_DENSE_RANK_SQL),
