@@ -1,15 +1,21 @@
 """Connected components of a bipartite graph, as iterated DataFrame joins.
 
 Nodes on the left (for example product ids) are linked through shared values
-on the right (for example normalised titles). Every left node starts with its
-own id as label; each round every right value takes the smallest label of its
-left nodes, and every left node takes the smallest label of its right values.
-Labels only decrease, so the rounds stop when nothing changes, and each
-component ends labelled by its smallest left id.
-
-Each round is two partially aggregated group-bys and two joins; the label
-table is checkpointed every round so the plan does not grow with the number
-of rounds and a lost executor recomputes at most one round.
+on the right (for example normalised titles). Both sides become nodes of one
+graph; left ids are tagged so that they sort before right ids, so the smallest
+node of a component is always a left id.
+
+The components come from alternating *large-star* and *small-star* rounds
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): every
+node hooks its larger neighbours, or itself and its smaller neighbours, onto
+the smallest node it sees. The edge set shrinks to one star per component,
+centred on the component's smallest node, in a number of rounds logarithmic
+in the graph size. A round emits at most one edge per existing edge (never
+all pairs of a group), and its minima are partial aggregations, so a value
+shared by many left nodes costs one partial row per task.
+
+The edge table is checkpointed every round (under spark.checkpoint.dir), so the
+plan does not grow with the rounds and a lost executor recomputes at most one.
 """
 
 from __future__ import annotations
@@ -19,6 +25,34 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.tables import ensure_checkpoint_dir
 
+LEFT_TAG = "0"
+RIGHT_TAG = "1"
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour v > u of a node u is linked to the smallest node around u."""
+    both = _undirected(edges)
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    hooked = both.join(smallest, "src").where(F.col("dst") > F.col("src"))
+    return hooked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).where("src != dst").distinct()
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are linked to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    smallest = down.groupBy("src").agg(F.min("dst").alias("m"))
+    neighbours = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    centres = smallest.select("src", F.col("m").alias("dst"))
+    return neighbours.unionByName(centres).where("src != dst").distinct()
+
+
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label of every left node: the smallest left id in its component.
@@ -26,21 +60,24 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` holds (left, right) pairs; returns (left, component).
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.select(left, right).where(F.col(right).isNotNull()).distinct().checkpoint()
-    labels = edges.select(left).distinct().select(left, F.col(left).alias("component")).checkpoint()
+    linked = edges.select(
+        F.concat(F.lit(LEFT_TAG), F.col(left)).alias("src"), F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("dst")
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    current = linked
     while True:
-        right_labels = links.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        proposed = links.join(right_labels, right).groupBy(left).agg(F.min("component").alias("proposed"))
-        updated = (
-            labels.join(proposed, left, "left")
-            .select(
-                left,
-                F.least(F.col("component"), F.coalesce(F.col("proposed"), F.col("component"))).alias("component"),
-                (F.col("proposed") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint()
+        updated = small_star(large_star(current)).checkpoint()
+        if _same(updated, current):
+            break
+        current = updated
+    # Every component is now a star around its smallest node: (member, centre).
+    labels = current.select("src", F.col("dst").alias("component")).unionByName(
+        current.select(F.col("dst").alias("src"), F.col("dst").alias("component"))
+    ).distinct()
+    nodes = edges.select(F.concat(F.lit(LEFT_TAG), F.col(left)).alias("src")).where("src IS NOT NULL").distinct()
+    return (
+        nodes.join(labels.where(F.col("src").startswith(LEFT_TAG)), "src", "left")
+        .select(
+            F.substring("src", 2, 1 << 30).alias(left),
+            F.substring(F.coalesce("component", "src"), 2, 1 << 30).alias("component"),
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    )
