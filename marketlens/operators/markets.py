@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,25 @@ def default_markets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(DEFAULT_MARKETS), MARKETS_DDL)
 
 
+# Size checks already done, per DataFrame object and bound.
+_CHECKED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check runs once per DataFrame object and bound.
+    """
+    known = _CHECKED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if known[max_rows] else df
 
 
 def market_rules(markets: DataFrame, max_rows: int = MAX_BROADCAST_MARKETS) -> DataFrame:
-    return bounded_broadcast(markets.select("country", *MARKET_RULES), max_rows)
+    small = bounded_broadcast(markets, max_rows) is not markets
+    rules = markets.select("country", *MARKET_RULES)
+    return F.broadcast(rules) if small else rules
 
 
 def attach_market(df: DataFrame, markets: DataFrame, how: str = "inner") -> DataFrame:

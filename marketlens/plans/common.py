@@ -14,11 +14,14 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.tables_dir, name)
+        return self._read[name]
 
 
 def output_table(spark: SparkSession, tables_dir: str, job: str, name: str, partition_by=()) -> VersionedTable:
