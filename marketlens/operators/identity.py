@@ -4,14 +4,17 @@ Listings of one phone model carry different asins per market and titles in
 different languages ("Apple iPhone 15 Pro, 256GB" / "APPLE IPHONE 15 Pro
 (256 GB) – Schwarz"). A *model key* is read from the normalised title with
 regular expressions: line (iphone), generation, tier (pro max, pro, plus, mini,
-...) and storage. Titles naming an accessory word are not phones and get no
-key. Asins are then linked when they share a key, the same normalised title,
+...) and storage. Other products (cases, screen protectors, chargers, earbuds,
+...) are keyed by their kind, read from a multilingual list of phrases, their
+brand (the title's first word) and the phone they fit. Asins are then linked when they share a key, the same normalised title,
 or the same asin in several markets, and each connected group is one model
 identity, labelled by its smallest asin.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +37,54 @@ TIER = r"\biphone\s*(?:\d{1,2}|se|xr|xs|x)\s*(pro\s*max|pro|plus|max|mini|e)?\b"
 STORAGE = r"\b(\d{2,4})\s*(gb|tb)\b"
 
 
+# Product kinds and the phrases that name them in the markets' languages
+# (lower-case, after normalisation). The first kind whose phrase a title
+# contains is its kind.
+PRODUCT_KINDS = (
+    ("screen_protector", ("screen protector", "protector de pantalla", "película", "pelicula", "schutzglas",
+                          "panzerglas", "protection d'écran", "verre trempé", "protetor de tela")),
+    ("case", ("case", "funda", "capa", "capinha", "coque", "hülle", "handyhülle", "custodia", "cover")),
+    ("charger", ("charger", "cargador", "carregador", "chargeur", "ladegerät", "caricatore")),
+    ("cable", ("cable", "cabo", "kabel", "câble", "cavo")),
+    ("earbuds", ("earbuds", "kopfhörer", "audífonos", "écouteurs", "fone de ouvido", "auriculares")),
+    ("headphones", ("headphones",)),
+    ("smart_watch", ("smart watch", "smartwatch", "relógio inteligente", "reloj inteligente", "montre connectée")),
+    ("power_bank", ("power bank", "powerbank", "batería externa", "batterie externe", "carregador portátil")),
+    ("speaker", ("speaker", "altavoz", "lautsprecher", "enceinte", "caixa de som")),
+    ("streaming_stick", ("streaming stick",)),
+    ("game_controller", ("game controller", "controller", "mando", "manette", "controle")),
+    ("tablet_stand", ("tablet stand", "soporte para tablet", "tablet-ständer", "support tablette")),
+    ("keyboard", ("keyboard", "teclado", "tastatur", "clavier")),
+)
+
+
+def _phrase(words) -> str:
+    return r"\b(" + "|".join(re.escape(w) for w in words) + r")\b"
+
+
+def product_kind(title):
+    kind = F.lit(None).cast("string")
+    for name, words in reversed(PRODUCT_KINDS):
+        kind = F.when(title.rlike(_phrase(words)), F.lit(name)).otherwise(kind)
+    return kind
+
+
 def model_key(title):
-    """'iphone-15-pro-256gb' style key of a normalised phone title, NULL for other listings."""
-    pattern = r"\b(" + "|".join(ACCESSORY_WORDS) + r")\b"
+    """Identity key of a normalised title: 'iphone-15-pro-256gb' for a phone,
+    'case-korvo-iphone-15-pro' (kind, brand, phone it fits) for other products,
+    NULL when neither can be read."""
+    accessory = title.rlike(_phrase(ACCESSORY_WORDS))
     generation = F.regexp_extract(title, MODEL, 1)
-    tier = F.regexp_replace(F.regexp_extract(title, TIER, 1), r"\s+", "")
-    storage = F.concat(F.regexp_extract(title, STORAGE, 1), F.regexp_extract(title, STORAGE, 2))
-    key = F.concat_ws("-", F.lit("iphone"), generation, F.nullif(tier, F.lit("")), F.nullif(storage, F.lit("")))
-    return F.when((generation != "") & ~title.rlike(pattern), key)
+    tier = F.nullif(F.regexp_replace(F.regexp_extract(title, TIER, 1), r"\s+", ""), F.lit(""))
+    storage = F.nullif(
+        F.concat(F.regexp_extract(title, STORAGE, 1), F.regexp_extract(title, STORAGE, 2)), F.lit("")
+    )
+    phone = F.concat_ws("-", F.lit("iphone"), generation, tier, storage)
+    fits = F.when(generation != "", F.concat_ws("-", F.lit("iphone"), generation, tier))
+    brand = F.regexp_extract(title, r"^(\S+)", 1)
+    kind = product_kind(title)
+    other = F.when(kind.isNotNull() & (brand != ""), F.concat_ws("-", kind, brand, fits))
+    return F.when((generation != "") & ~accessory, phone).otherwise(other)
 
 
 def listing_titles(warehouse: DataFrame, archive_products: DataFrame) -> DataFrame:

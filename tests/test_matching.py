@@ -91,5 +91,23 @@ def test_identities_link_one_model_across_languages(spark):
     )
     got = {r.asin: (r.model_id, r.model_key) for r in resolve_identities(listings).collect()}
     assert got["A1"] == got["B7"] == ("A1", "iphone-15-pro-256gb")
-    assert got["C3"] == ("C3", None)
+    assert got["C3"] == ("C3", "case-capa-iphone-15-pro")
     assert got["D4"] == ("D4", "iphone-15-128gb")
+
+
+def test_identities_link_accessories_across_languages(spark):
+    # Made-up accessory listings of one brand in three markets, and a different product.
+    listings = spark.createDataFrame(
+        [
+            ("K1", "US", "Korvo Screen Protector for iPhone 15 mini, 3 Pack"),
+            ("K2", "MX", "Korvo Protector de pantalla iPhone 15 mini, 2 unidades"),
+            ("K3", "DE", "Korvo Schutzglas für iPhone 15 mini, 3 Stück"),
+            ("K4", "US", "Korvo Case for iPhone 15 mini"),
+            ("K5", "FR", "Korvo Écouteurs sans fil Bluetooth"),
+        ],
+        "asin STRING, country STRING, product_title STRING",
+    )
+    got = {r.asin: (r.model_id, r.model_key) for r in resolve_identities(listings).collect()}
+    assert got["K1"] == got["K2"] == got["K3"] == ("K1", "screen_protector-korvo-iphone-15-mini")
+    assert got["K4"] == ("K4", "case-korvo-iphone-15-mini")
+    assert got["K5"] == ("K5", "earbuds-korvo")
