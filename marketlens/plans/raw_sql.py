@@ -11,6 +11,7 @@ from marketlens.plans.sql_rules import (
     money_with_option,
     truncated,
 )
+from marketlens.schema import OPTIONAL_FIELDS
 
 PARSED_PRICES_SQL = f"""SELECT {DOC_KEY_COLUMNS},
   {money(field('product_price'))} AS price,
@@ -72,3 +73,10 @@ FIELD_PRESENCE_SQL = """SELECT country, key AS field, count(*) AS documents,
   count(*) FILTER (WHERE json_type(doc, '$."' || key || '"') <> 'NULL') AS non_null
 FROM (SELECT country, doc, unnest(json_keys(doc)) AS key FROM product_archive)
 GROUP BY country, key"""
+
+# A merge patch whose members are null removes those keys and leaves every
+# other key, null-valued ones included, as it was.
+_REMOVAL_PATCH = "{" + ", ".join(f'"{name}": null' for name in OPTIONAL_FIELDS) + "}"
+
+DOCS_WITHOUT_OPTIONAL_FIELDS_SQL = f"""SELECT {DOC_KEY_COLUMNS}, json_merge_patch(doc, '{_REMOVAL_PATCH}')::VARCHAR AS doc
+FROM ({DISTINCT_ARCHIVE})"""

@@ -19,6 +19,7 @@ CASES = [
     (raw.truncate_star_rating_job, raw_sql.STAR_RATINGS_SQL),
     (raw.cast_listing_counts_job, raw_sql.LISTING_COUNTS_SQL),
     (raw.tag_country_job, raw_sql.BR_TAGGED_PRODUCTS_SQL),
+    (raw.drop_optional_fields_job, raw_sql.DOCS_WITHOUT_OPTIONAL_FIELDS_SQL),
     (raw.filter_title_prefix_job, raw_sql.TITLE_PREFIX_SURVIVORS_SQL),
     (raw.attach_market_job, raw_sql.ROWS_WITH_MARKET_RULES_SQL),
     (raw.union_market_frames_job, raw_sql.CLEANED_LISTINGS_SQL),
