@@ -9,7 +9,7 @@ from marketlens.operators import archive as archive_ops
 from marketlens.operators import history
 from marketlens.operators import pages as page_ops
 from marketlens.operators.markets import attach_market
-from marketlens.operators.raw_products import distinct_rows, money_columns, with_fields
+from marketlens.operators.raw_products import money_columns, parsed_distinct_rows
 from marketlens.plans.common import Inputs, output_table
 from marketlens.schema import ARCHIVE_DOC_KEY
 
@@ -52,8 +52,8 @@ def approx_frequent_products_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
-    ruled = with_fields(attach_market(distinct_rows(t.product_archive), t.markets))
-    prices = ruled.select("country", money_columns()[0].alias("price"))
+    parsed = parsed_distinct_rows(t.product_archive, fields=("product_price",))
+    prices = attach_market(parsed, t.markets).select("country", money_columns()[0].alias("price"))
     return archive_ops.approx_price_quantiles(prices)
 
 
@@ -92,7 +92,9 @@ def upsert_listing_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFra
             F.lit("archive").alias("source"),
         )
         snapshot.overwrite(base)
-    classified = page_ops.with_status(page_ops.distinct_fetches(t.search_responses))
+    # Stored-twice copies give identical observations, which the per-product
+    # maximum absorbs, so the bodies need no deduplicating shuffle first.
+    classified = page_ops.with_status(t.search_responses)
     updates = history.latest_landing_observations(page_ops.unnest_products(classified), t.markets)
     merged = history.merge_snapshot(snapshot.read(SNAPSHOT_DDL), updates)
     snapshot.overwrite(merged)
