@@ -32,6 +32,7 @@ def test_truncation_and_numerals(spark):
 
 
 def test_money_rules(spark):
+    # Made-up price texts in the markets' formats: text, symbol, plain rule, comma rule.
     rows = [
         ("R$ 4.299,00", "R$", "4.299", "4299"),
         ("R$ 999,90", "R$", "99990", "999.90"),

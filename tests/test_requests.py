@@ -78,6 +78,7 @@ def test_searches_to_reports(spark, fresh_output):
 
 def test_response_files_are_read_whole(spark):
     root = tempfile.mkdtemp(prefix="marketlens-files-")
+    # Made-up response files, one per market and page.
     for country, page in (("US", 1), ("BR", 2)):
         folder = os.path.join(root, f"country={country}", f"page={page}")
         os.makedirs(folder)

@@ -80,6 +80,7 @@ def test_json_lines_round_trip_keeps_nulls_and_differing_keys(spark, folder):
 
 
 def test_landed_pages_round_trip(spark, folder):
+    # Made-up fetch results: one answered page and one timed out.
     fetched = spark.createDataFrame(
         [(1, "US", 1, 200, None, "{}"), (1, "US", 2, None, "Read timed out.", "{}")],
         "search_id BIGINT, country STRING, page INT, status_code INT, error STRING, body STRING",
