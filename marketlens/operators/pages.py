@@ -77,6 +77,13 @@ def fetch_statuses(responses: DataFrame) -> DataFrame:
     return with_status(responses).select(*FETCH_KEY, "status", "product_count").dropDuplicates(list(FETCH_KEY))
 
 
+def latest_page_statuses(responses: DataFrame) -> DataFrame:
+    """Status of every page's current version (greatest fetched_at, then run_id),
+    found from the narrow per-fetch statuses rather than from the bodies."""
+    latest = F.max(F.struct("fetched_at", "run_id", "status")).alias("l")
+    return fetch_statuses(responses).groupBy(*PAGE_KEY).agg(latest).select(*PAGE_KEY, "l.fetched_at", "l.status")
+
+
 def validate_landed_pages(responses: DataFrame) -> DataFrame:
     return fetch_statuses(responses)
 

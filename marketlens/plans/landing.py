@@ -115,7 +115,7 @@ def pages_to_refetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested pages that are missing from the landing zone or whose current version is not valid."""
     t = Inputs(spark, tables_dir)
     requests = request_ops.build_page_requests(t.searches, t.markets).select(*PAGE_KEY)
-    current = page_ops.with_status(page_ops.latest_pages(t.search_responses)).select(*PAGE_KEY, "status")
+    current = page_ops.latest_page_statuses(t.search_responses).select(*PAGE_KEY, "status")
     reason = F.when(F.col("status").isNull(), "missing").when(~page_ops.is_valid(), "invalid")
     return (
         requests.join(current, list(PAGE_KEY), "left")
