@@ -161,7 +161,12 @@ def pages_to_warehouse_handler(
         versions.replace_partitions(merged, token=tag, partitions=touched)
         newer.unpersist()
         classified.unpersist()
-        for table, ddl_text in ((page_rows, PAGE_ROWS_DDL), (versions, VERSIONS_DDL), (archive, ARCHIVE_DDL)):
+        for table, ddl_text in (
+            (page_rows, PAGE_ROWS_DDL),
+            (versions, VERSIONS_DDL),
+            (archive, ARCHIVE_DDL),
+            (quarantine, QUARANTINE_DDL),
+        ):
             compact(table, ddl_text)
 
     return handle
