@@ -15,7 +15,7 @@ from marketlens.schema import CLEAN_COLUMNS, FETCH_KEY, PAGE_KEY, names
 from marketlens.sources.versioned import VersionedTable, compact
 from marketlens.streaming.common import start, token
 
-WINDOW_DDL = "country STRING, window_start TIMESTAMP, fetches BIGINT, valid BIGINT, invalid BIGINT"
+WINDOW_DDL = "country STRING, window_start TIMESTAMP, fetches BIGINT, valid BIGINT, invalid BIGINT, day DATE"
 LATE_DDL = (
     "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, "
     "landed_at TIMESTAMP, window_start TIMESTAMP"
@@ -51,10 +51,16 @@ def deduplicated(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
     return stream.withWatermark("landed_at", copy_delay).dropDuplicatesWithinWatermark(list(FETCH_KEY))
 
 
+def window_day():
+    """UTC date of ``window_start``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
+
+
 def status_windows_handler(windows: VersionedTable, late: VersionedTable, lateness: _dt.timedelta):
     """Hourly counts per market; a fetch counts when it landed at most ``lateness``
     after its window closed, otherwise it goes to the late report. A window's
-    counts grow as its late fetches arrive."""
+    counts grow as its late fetches arrive. The windows table is partitioned by
+    UTC day and a batch rewrites only the days it adds to."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = token(batch_id)
@@ -74,16 +80,22 @@ def status_windows_handler(windows: VersionedTable, late: VersionedTable, latene
                     F.count(F.lit(1)).alias("f"),
                     F.count(F.when(page_ops.is_valid(), 1)).alias("v"),
                 )
+                .withColumn("day", window_day())
+                .cache()
             )
+            days = sorted(r.day for r in add.select("day").distinct().collect())
+            current = windows.read_or_empty(WINDOW_DDL).where(F.col("day").isin(*days))
             zero = F.lit(0).cast("bigint")
-            merged = windows.read_or_empty(WINDOW_DDL).join(add, ["country", "window_start"], "full_outer").select(
+            merged = current.drop("day").join(add.drop("day"), ["country", "window_start"], "full_outer").select(
                 "country",
                 "window_start",
                 (F.coalesce("fetches", zero) + F.coalesce("f", zero)).alias("fetches"),
                 (F.coalesce("valid", zero) + F.coalesce("v", zero)).alias("valid"),
                 (F.coalesce("invalid", zero) + F.coalesce("f", zero) - F.coalesce("v", zero)).alias("invalid"),
-            )
-            windows.overwrite(merged, token=tag)
+            ).withColumn("day", window_day())
+            windows.replace_partitions(merged, token=tag, partitions=[(d.isoformat(),) for d in days])
+            add.unpersist()
+            compact(windows, WINDOW_DDL)
         classified.unpersist()
 
     return handle
