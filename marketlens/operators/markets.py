@@ -14,8 +14,8 @@ MARKETS_DDL = (
     "required_prefix STRING, decimal_mark STRING"
 )
 
-# The three markets the original job ran: code, currency symbol, default
-# currency, required title prefix, decimal mark.
+# The three default markets: code, currency symbol, default currency,
+# required title prefix, decimal mark.
 DEFAULT_MARKETS = (
     ("US", "$", "USD", None, "."),
     ("BR", "R$", "BRL", "Apple iPhone", "."),
