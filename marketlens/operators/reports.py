@@ -60,7 +60,7 @@ def title_prefix_price_spread(enriched: DataFrame, length: int = 15) -> DataFram
         F.count(F.lit(1)).alias("listings"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("avg_price"),
+        F.avg(F.col("price").cast("double")).alias("avg_price"),
     )
 
 
