@@ -89,3 +89,18 @@ def test_job_matches_reference_sql(spark, connections, job, sql, name):
     df = job(spark, dataset(name))
     expected = duck_rows(connections[name], sql, df.columns)
     assert_same_rows(spark_rows(df), expected, f"{job.__name__} on {name}")
+
+
+NUMERIC_CASES = [
+    (warehouse.title_prefix_price_spread_job, warehouse_sql.TITLE_PREFIX_SPREAD_SQL),
+    (warehouse.ratings_share_by_country_job, warehouse_sql.RATINGS_SHARE_SQL),
+    (archive.price_drop_alerts_job, archive_sql.PRICE_DROPS_SQL),
+    (landing.landing_delay_by_market_job, landing_sql.LANDING_DELAY_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", NUMERIC_CASES, ids=[job.__name__ for job, _ in NUMERIC_CASES])
+def test_numeric_reports_at_the_largest_scale(spark, job, sql):
+    df = job(spark, dataset("sf0.1"))
+    expected = duck_rows(duck(dataset("sf0.1")), sql, df.columns)
+    assert_same_rows(spark_rows(df), expected, f"{job.__name__} on sf0.1")
