@@ -16,6 +16,7 @@ shared by many left nodes costs one partial row per task.
 
 The edge table is checkpointed every round (under spark.checkpoint.dir), so the
 plan does not grow with the rounds and a lost executor recomputes at most one.
+The rounds stop as soon as the edges form disjoint stars.
 """
 
 from __future__ import annotations
@@ -50,8 +51,23 @@ def small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(centres).where("src != dst").distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when the edges form disjoint stars: every node links to at most one
+    centre and no centre links onward. Rounds only ever link a node to a smaller
+    one, so each star's centre is then its component's smallest node."""
+    leaves = edges.select("src").distinct()
+    centres = edges.select(F.col("dst").alias("src")).distinct()
+    if leaves.join(centres, "src").limit(1).count() > 0:
+        return False
+    return edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once (the checkpoint write reads the cache)."""
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -60,15 +76,14 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` holds (left, right) pairs; returns (left, component).
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    # Edges point from the larger node to the smaller one (right ids sort after
+    # left ids), as every round's edges do.
     linked = edges.select(
-        F.concat(F.lit(LEFT_TAG), F.col(left)).alias("src"), F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("dst")
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
-    current = linked
-    while True:
-        updated = small_star(large_star(current)).checkpoint()
-        if _same(updated, current):
-            break
-        current = updated
+        F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("src"), F.concat(F.lit(LEFT_TAG), F.col(left)).alias("dst")
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    current = _materialised(linked)
+    while not is_star_forest(current):
+        current = _materialised(small_star(large_star(current)))
     # Every component is now a star around its smallest node: (member, centre).
     labels = current.select("src", F.col("dst").alias("component")).unionByName(
         current.select(F.col("dst").alias("src"), F.col("dst").alias("component"))

@@ -111,3 +111,20 @@ def test_identities_link_accessories_across_languages(spark):
     assert got["K1"] == got["K2"] == got["K3"] == ("K1", "screen_protector-korvo-iphone-15-mini")
     assert got["K4"] == ("K4", "case-korvo-iphone-15-mini")
     assert got["K5"] == ("K5", "earbuds-korvo")
+
+
+def test_components_of_a_small_graph(spark):
+    from marketlens.operators.graph import connected_components
+
+    edges = spark.createDataFrame(
+        [("A", "t1"), ("B", "t1"), ("C", "t2"), ("C", "t3"), ("D", "t3"), ("E", "t4"), ("F", None),
+         ("G", "t5"), ("H", "t5"), ("H", "t6"), ("I", "t6"), ("I", "t7"), ("J", "t7")],
+        "asin STRING, title STRING",
+    )
+    got = {r.asin: r.component for r in connected_components(edges, "asin", "title").collect()}
+    assert got == {"A": "A", "B": "A", "C": "C", "D": "C", "E": "E", "F": "F",
+                   "G": "G", "H": "G", "I": "G", "J": "G"}
+    only_pair = spark.createDataFrame([("B", "t1"), ("A", "t1")], "asin STRING, title STRING")
+    assert {r.asin: r.component for r in connected_components(only_pair, "asin", "title").collect()} == {
+        "A": "A", "B": "A",
+    }
