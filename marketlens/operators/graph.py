@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import ensure_checkpoint_dir
+from marketlens.sources.tables import checkpointed
 
 LEFT_TAG = "0"
 RIGHT_TAG = "1"
@@ -62,28 +62,19 @@ def is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``, computing it once (the checkpoint write reads the cache)."""
-    df.persist()
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
-
-
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label of every left node: the smallest left id in its component.
 
     ``edges`` holds (left, right) pairs; returns (left, component).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     # Edges point from the larger node to the smaller one (right ids sort after
     # left ids), as every round's edges do.
     linked = edges.select(
         F.concat(F.lit(RIGHT_TAG), F.col(right)).alias("src"), F.concat(F.lit(LEFT_TAG), F.col(left)).alias("dst")
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    current = _materialised(linked)
+    current = checkpointed(linked)
     while not is_star_forest(current):
-        current = _materialised(small_star(large_star(current)))
+        current = checkpointed(small_star(large_star(current)))
     # Every component is now a star around its smallest node: (member, centre).
     labels = current.select("src", F.col("dst").alias("component")).unionByName(
         current.select(F.col("dst").alias("src"), F.col("dst").alias("component"))

@@ -33,6 +33,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark).rstrip('/')}/rdd")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once under spark.checkpoint.dir, cutting its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once to count and again to write.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    saved = df.checkpoint(eager=True)
+    df.unpersist()
+    return saved
+
+
 def output_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the tables a job writes about the inputs in ``tables_dir``.
 
