@@ -63,3 +63,18 @@ def test_rules_match_their_statement(spark, rows):
         assert r.m == money(text, symbol), (text, symbol)
         assert r.c == money_comma(text, symbol), (text, symbol)
         assert r.n == truncated(text), text
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.floats(min_value=-1e9, max_value=1e9, width=32, allow_nan=False), min_size=1, max_size=80))
+def test_floats_read_as_their_shortest_decimal(spark, values):
+    import numpy as np
+
+    from marketlens.functions import float_to_decimal
+
+    df = spark.createDataFrame([(v,) for v in values], "f FLOAT")
+    got = [r.d for r in df.select(float_to_decimal(F.col("f")).alias("d")).collect()]
+    for value, decimal_value_read in zip(values, got):
+        shortest = Decimal(np.format_float_positional(np.float32(value), unique=True, trim="-"))
+        expected = shortest.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        assert decimal_value_read == expected, value
