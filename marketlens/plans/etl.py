@@ -200,7 +200,7 @@ def archive_to_warehouse_rebuild_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 
-def listings_pipeline(
+def searches_to_reports(
     spark: SparkSession,
     searches: DataFrame,
     markets: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.markets import default_markets
 from marketlens.operators.requests import build_page_requests, rejected_searches, unknown_market_codes
-from marketlens.plans.etl import LoadTables, listings_pipeline
+from marketlens.plans.etl import LoadTables, searches_to_reports
 from marketlens.sources.landing import scan_response_files
 
 SEARCHES = "search_id BIGINT, dataset STRING, endpoint STRING, query STRING, pages INT, markets ARRAY<STRING>"
@@ -64,7 +64,7 @@ def made_up_service(params):
 def test_searches_to_reports(spark, fresh_output):
     scratch = tempfile.mkdtemp(prefix="marketlens-pipeline-")
     tables = LoadTables(spark, scratch, "pipeline")
-    layers = listings_pipeline(
+    layers = searches_to_reports(
         spark, searches(spark).where("search_id = 1"), default_markets(spark), made_up_service,
         os.path.join(scratch, "landing"), "produtos", tables,
     )
