@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marketlens.sources.tables import checkpoint_root
 
@@ -19,3 +20,17 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/corpus_tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sample_by_label(rows: DataFrame, label: str, size: int) -> list[Row]:
+    """About ``size`` of the ``rows`` (doc_id, label) of each label, or all if there are no more.
+
+    The doc_id decides on a row, so the same rows come back each time. Labels are
+    few: each is a class to learn.
+    """
+    counts = rows.groupBy(label).count().collect()
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
+    taken = F.lit(False)
+    for row in counts:
+        taken = taken | ((F.col(label) == row[label]) & (chance < size / row["count"]))
+    return rows.where(taken).collect()

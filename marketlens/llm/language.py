@@ -19,9 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import sample_by_label
+from marketlens.llm.letters import IS_LETTER
 from marketlens.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -35,10 +37,6 @@ EPOCHS = 3
 STEP = 0.3
 BYTES_AT_ONCE = 1 << 20
 
-IS_LETTER = np.zeros(256, dtype=bool)
-IS_LETTER[ord("a") : ord("z") + 1] = True
-IS_LETTER[128:] = True
-
 
 @dataclass
 class Words:
@@ -213,15 +211,12 @@ def _groups(order: list[int], texts: Sequence[str | None]) -> Iterator[list[int]
 
 
 def train_language_field(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageField:
-    """Fit the field on up to ``sample_docs`` documents of each language in ``labelled`` (doc_id, text, lang).
+    """Fit the field on about ``sample_docs`` documents of each language in ``labelled`` (doc_id, text, lang).
 
     Rows without text or lang do not count. The sample depends only on the doc_ids.
     """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
-    ).collect()
+    chosen = sample_by_label(usable.select("doc_id", "lang"), "lang", sample_docs)
     rows = usable.where(F.col("doc_id").isin([r.doc_id for r in chosen])).select("doc_id", "lang", "text").collect()
     rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
     return LanguageField(sorted({r.lang for r in rows})).fit([r.text for r in rows], [r.lang for r in rows])
