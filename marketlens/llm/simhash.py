@@ -160,6 +160,20 @@ def near_duplicates(
     )
 
 
+def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is the smallest of its group, with the same columns.
+
+    Of rows with the same doc_id one stays. Rows without doc_id stay, as nothing
+    says which of them to prefer. ``options`` are those of :func:`near_duplicates`.
+    """
+    groups = saved(near_duplicates(docs, **options).where("doc_id IS NOT NULL"))
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti")
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of a tables folder."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
