@@ -48,17 +48,16 @@ def branches(messages: DataFrame) -> DataFrame:
     known = links.select("tree_id", "message_id", F.col("parent_id").alias("above"), F.array("message_id").alias("path"))
     largest = links.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     for _ in range(largest.bit_length()):
-        if known.where("above IS NOT NULL").isEmpty():
+        rising = known.where("above IS NOT NULL")
+        if rising.isEmpty():
             break
         upper = known.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
                              F.col("path").alias("upper_path"))
-        known = checkpointed(
-            known.join(upper, ["tree_id", "above"], "left").select(
-                "tree_id", "message_id", F.col("next").alias("above"),
-                F.when(F.col("upper_path").isNull(), F.col("path"))
-                .otherwise(F.concat("upper_path", "path")).alias("path"),
-            )
+        risen = rising.join(upper, ["tree_id", "above"], "left").select(
+            "tree_id", "message_id", F.col("next").alias("above"),
+            F.when(F.col("upper_path").isNull(), F.col("path")).otherwise(F.concat("upper_path", "path")).alias("path"),
         )
+        known = checkpointed(known.where("above IS NULL").unionByName(risen))
     return (
         known.where("above IS NULL").join(leaves, ["tree_id", "message_id"], "left_semi")
         .select("tree_id", F.col("message_id").alias("leaf_id"), "path")
