@@ -30,7 +30,7 @@ OWN_CLASS = 96  # words that are classes of their own, the end of a text include
 ENDINGS = 95  # endings (last two bytes) that make a class; all others share one
 COMMON_WORDS = 100_000  # words whose counts travel with the model
 ROUNDS = 2
-SLICES = 12  # each round trains on one of so many slices of the documents
+SLICES = 24  # each round trains on one of so many slices of the documents
 SMOOTHING = 0.1
 CHARS_AT_ONCE = 4 << 20
 END_WORD = b""  # no word is empty
@@ -77,7 +77,7 @@ class Vocabulary(dict):
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Classes of a text's tokens, the numbers of its common words, and its other words."""
         words = tokens(text)
-        numbers = np.array([self[w] for w in words])
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         rare = numbers < 0
         if len(self.classes):
             classes = np.where(rare, -1 - numbers, self.classes[np.maximum(numbers, 0)])
@@ -99,10 +99,15 @@ class LanguageModel:
 
 def fit_vocabulary(counts: DataFrame) -> LanguageModel:
     """Classes and their sizes from (word, n); the network only knows the classes' shares."""
-    common = [
-        (bytes(r.word), r.n)
-        for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
-    ]
+    # Words above the lowest count that leaves no more than COMMON_WORDS, to an eighth of a power of two.
+    level = F.floor(8 * F.log2("n")).cast("int")
+    levels = {r.level: r["count"] for r in counts.groupBy(level.alias("level")).count().collect()}
+    reached = np.cumsum([levels[x] for x in sorted(levels, reverse=True)])
+    kept = sorted(levels, reverse=True)[: int((reached <= COMMON_WORDS).sum())]
+    common = sorted(
+        ((bytes(r.word), r.n) for r in counts.where(level >= min(kept, default=1 << 30)).collect()),
+        key=lambda c: (-c[1], c[0]),
+    )
     # At most one row per pair of bytes.
     groups = {
         bytes(r.ending): [r.n, r.words]

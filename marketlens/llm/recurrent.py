@@ -63,23 +63,24 @@ class GatedNetwork:
         state = np.zeros((len(sequences), HIDDEN), dtype=np.float32)
         before = np.full(len(sequences), END)
         for start in range(0, lengths.max(initial=0), SCORE_WINDOW):
-            n = int((lengths > start).sum())
+            n = len(state) if start == 0 else int((lengths > start).sum())
             steps = min(SCORE_WINDOW, lengths[order[0]] - start)
             classes = np.full((steps, n), -1)
             for column, i in enumerate(order[:n]):
                 piece = sequences[i][start : start + steps]
                 classes[: len(piece), column] = piece
-            states = np.empty((steps, n, HIDDEN), dtype=np.float32)
-            state, before = state[:n], before[:n]
-            for t in range(steps):
-                state = states[t] = self._advance(before, state)[0]
-                before = classes[t]
-            at = np.nonzero(classes >= 0)
-            scores = states[at] @ self.parts[2] + self.parts[3]
-            scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(scores)), classes[at]]
-            np.add.at(total, order[at[1]], chosen - np.log(np.exp(scores).sum(axis=1)))
-        return total
+            for row in classes:
+                n = int((row >= 0).sum())  # longer sequences stand first
+                state = self._advance(before[:n], state[:n])[0]
+                before = row[:n]
+                scores = state @ self.parts[2] + self.parts[3]
+                highest = scores.max(axis=1)
+                chosen = scores[np.arange(n), before]
+                scores -= highest[:, None]
+                total[:n] += chosen - highest - np.log(np.exp(scores, out=scores).sum(axis=1))
+        result = np.empty_like(total)
+        result[order] = total
+        return result
 
     def train(self, sequences: Sequence[np.ndarray]) -> None:
         """One pass of truncated backpropagation over the sequences, with Adam steps."""
@@ -106,18 +107,20 @@ class GatedNetwork:
             state = state * kept[-1]
             steps.append((state, *self._advance(classes, state)))
             state = steps[-1][1]
-        states = np.stack([s[1] for s in steps])
-        scores = states @ self.parts[2] + self.parts[3]
-        scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-        error = scores / scores.sum(axis=2, keepdims=True)
-        there = after >= 0
-        at = np.nonzero(there)
-        error[at[0], at[1], after[at]] -= 1
-        error *= there[..., None] / np.float32(max(there.sum(), 1))
+        states = np.concatenate([s[1] for s in steps])
+        after = after.ravel()
+        error = states @ self.parts[2] + self.parts[3]
+        error = np.exp(error - error.max(axis=1, keepdims=True))
+        there = np.flatnonzero(after >= 0)
+        scale = np.zeros(len(after), dtype=states.dtype)
+        scale[there] = 1 / max(len(there), 1)
+        error *= (scale / error.sum(axis=1))[:, None]
+        error[there, after[there]] -= scale[there]
         slopes = [np.zeros_like(p) for p in self.parts]
-        slopes[2] = np.einsum("tbh,tbc->hc", states, error, optimize=True)
-        slopes[3] = error.sum(axis=(0, 1))
-        from_output = error @ self.parts[2].T
+        slopes[2] = states.T @ error
+        slopes[3] = error.sum(axis=0)
+        from_output = (error @ self.parts[2].T).reshape(len(steps), -1, HIDDEN)
+        inputs = np.empty((*before.shape, 3 * HIDDEN), dtype=states.dtype)
         back = np.zeros_like(state)
         for t in range(len(steps) - 1, -1, -1):
             old, _, keep, reset, proposed, own = steps[t]
@@ -127,6 +130,9 @@ class GatedNetwork:
             forget = new * own * reset * (1 - reset)
             recurrent = np.concatenate([gate, forget, new * reset], axis=1)
             slopes[1] += old.T @ recurrent
-            np.add.at(slopes[0], before[t], np.concatenate([gate, forget, new], axis=1))
+            inputs[t] = np.concatenate([gate, forget, new], axis=1)
             back = (back * keep + recurrent @ self.parts[1].T) * kept[t]
+        order = np.argsort(before, axis=None, kind="stable")
+        classes, first = np.unique(before.ravel()[order], return_index=True)
+        slopes[0][classes] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
         return slopes, state
