@@ -18,13 +18,17 @@ from marketlens.schema import MONEY
 _WIDE = "decimal(38,12)"
 
 
-def float_to_decimal(value: Column, type_: str = MONEY, min_places: int = -3, max_places: int = 10) -> Column:
+def _shortest(exact: Column, value: Column, places: range) -> Column:
+    rounded = [F.round(exact, n) for n in places]
+    return F.coalesce(*[F.when(r.cast("float") == value, r) for r in rounded], exact)
+
+
+def float_to_decimal(value: Column, type_: str = MONEY) -> Column:
     exact = value.cast("double").try_cast(_WIDE)
-    candidates = []
-    for places in range(min_places, max_places + 1):
-        rounded = F.round(exact, places)
-        candidates.append(F.when(rounded.cast("float") == value, rounded))
-    return F.coalesce(*candidates, exact).try_cast(type_)
+    # Below 2^24 every whole number has a float of its own, so only larger ones can be shortened to tens and more.
+    return F.when(F.abs(value) >= 1 << 24, _shortest(exact, value, range(-13, 1))).otherwise(
+        _shortest(exact, value, range(0, 11))
+    ).try_cast(type_)
 
 
 def float_to_long(value: Column) -> Column:

@@ -8,9 +8,9 @@ A fetch is classified by the first rule that applies:
 - ``empty``: that array has no elements;
 - ``ok``: otherwise.
 
-``ok`` and ``empty`` fetches are *valid*. Validity and product count come from
-a strict parse of the body into a variant; the products of valid bodies are
-then read as JSON texts, which keeps each element exactly as written.
+``ok`` and ``empty`` fetches are *valid*. Validity, product count and the
+products themselves come from one strict parse of the body into a variant, whose
+elements are written back as JSON texts of the same value.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.json_fields import parsed_body, product_texts, products_array
+from marketlens.functions.json_fields import parsed_body, products_array
 from marketlens.schema import FETCH_KEY, PAGE_KEY
 
 VALID_STATUSES = ("ok", "empty")
@@ -90,10 +90,13 @@ def validate_landed_pages(responses: DataFrame) -> DataFrame:
 
 def unnest_products(classified: DataFrame, keep=FETCH_KEY) -> DataFrame:
     """One row per product of each valid fetch: ``position`` (0-based) and ``doc``,
-    the element as compact JSON text (null-valued keys kept)."""
-    return classified.where(is_valid()).select(
-        *keep, F.posexplode(product_texts(F.col("body"))).alias("position", "doc")
-    ).select(*keep, F.col("position").cast("int").alias("position"), "doc")
+    the element as compact JSON text (null-valued keys kept).
+
+    The elements parsed by :func:`with_status` are used if the rows still have them.
+    """
+    parsed = F.col("_products") if "_products" in classified.columns else products_array(parsed_body(F.col("body")))
+    elements = classified.where(is_valid()).select(*keep, F.posexplode(parsed).alias("position", "element"))
+    return elements.select(*keep, F.col("position").cast("int").alias("position"), F.to_json("element").alias("doc"))
 
 
 def page_fetch_health(responses: DataFrame) -> DataFrame:

@@ -12,174 +12,120 @@ from marketlens.operators.clean import clean_columns
 from marketlens.operators.markets import market_rules
 from marketlens.operators.raw_products import field, title_rule, with_fields
 from marketlens.schema import CLEAN_COLUMNS, FETCH_KEY, PAGE_KEY, names
-from marketlens.sources.versioned import VersionedTable, compact
+from marketlens.sources.versioned import VersionedTable
 from marketlens.streaming.common import start, token
 
-WINDOW_DDL = "country STRING, window_start TIMESTAMP, fetches BIGINT, valid BIGINT, invalid BIGINT, day DATE"
+WINDOW_DDL = "country STRING, window_start TIMESTAMP, fetches BIGINT, valid BIGINT, invalid BIGINT"
+FETCH_DDL = "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, status STRING, day DATE"
 LATE_DDL = (
     "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, "
     "landed_at TIMESTAMP, window_start TIMESTAMP"
 )
-VERSIONS_DDL = (
-    "search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, status STRING, bucket INT"
-)
 PAGE_ROWS_DDL = (
-    "bucket INT, search_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, run_id BIGINT, "
+    "search_id BIGINT, page INT, fetched_at TIMESTAMP, run_id BIGINT, "
     "asin STRING, currency STRING, product_minimum_offer_price DECIMAL(20,6), product_num_offers BIGINT, "
     "product_num_ratings BIGINT, product_original_price DECIMAL(20,6), product_photo STRING, "
     "product_price DECIMAL(20,6), product_star_rating INT, product_title STRING, product_url STRING, "
-    "sales_volume STRING"
-)
-QUARANTINE_DDL = "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, status STRING"
-ARCHIVE_DDL = (
-    "search_id BIGINT, run_id BIGINT, country STRING, page INT, fetched_at TIMESTAMP, position INT, doc STRING"
+    "sales_volume STRING, country STRING"
 )
 
 
-# Page-keyed state is split into this many buckets by a hash of the page, so a
-# micro-batch rewrites only the buckets holding pages it changed.
-PAGE_BUCKETS = 64
-
-
-def page_bucket():
-    return F.pmod(F.xxhash64(*PAGE_KEY), F.lit(PAGE_BUCKETS)).cast("int")
-
+def fetch_day():
+    """UTC date of ``fetched_at``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
 
-def deduplicated(stream: DataFrame, copy_delay: str = "1 hour") -> DataFrame:
-    """Drop stored-twice copies. Copies are equal in every column, landed_at
-    included, so state only needs to live for ``copy_delay`` of landing time."""
-    return stream.withWatermark("landed_at", copy_delay).dropDuplicatesWithinWatermark(list(FETCH_KEY))
 
+def new_fetches(batch: DataFrame, seen: VersionedTable) -> DataFrame:
+    """The batch's fetches that ``seen`` (partitioned by day of fetch) does not hold yet, each once.
 
-def window_day():
-    """UTC date of ``window_start``."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
+    Stored-twice copies may arrive at any distance from each other, so the keys
+    are kept for good; only the batch's own days are read.
+    """
+    once = page_ops.distinct_fetches(batch).withColumn("day", fetch_day())
+    days = [r.day for r in once.select("day").distinct().collect()]
+    known = seen.read_or_empty(FETCH_DDL).where(F.col("day").isin(*days)).select(*FETCH_KEY)
+    return page_ops.with_status(once.join(known, list(FETCH_KEY), "left_anti"))
 
 
-def status_windows_handler(windows: VersionedTable, late: VersionedTable, lateness: _dt.timedelta):
+def status_windows_handler(windows: VersionedTable, late: VersionedTable, seen: VersionedTable, lateness: _dt.timedelta):
     """Hourly counts per market; a fetch counts when it landed at most ``lateness``
-    after its window closed, otherwise it goes to the late report. A window's
-    counts grow as its late fetches arrive. The windows table is partitioned by
-    UTC day and a batch rewrites only the days it adds to."""
+    after its window closed, otherwise it goes to the late report.
+
+    Each batch appends what it adds to each window's counts; :func:`window_counts`
+    adds them up. The fetch keys are committed last: if a batch fails before,
+    its rerun finds the same new fetches and skips what is already there.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = token(batch_id)
-        classified = page_ops.with_status(batch).withColumn("window_start", page_ops.hour_start("fetched_at"))
+        if seen.has_token(tag):
+            return
         deadline = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.lit(lateness)
-        classified = classified.withColumn("_counted", F.col("landed_at") <= deadline).cache()
-        if not late.has_token(tag):
-            late.append(
-                classified.where(~F.col("_counted")).select(*FETCH_KEY, "landed_at", "window_start"), token=tag
-            )
-            compact(late, LATE_DDL)
-        if not windows.has_token(tag):
-            add = (
-                classified.where(F.col("_counted"))
-                .groupBy("country", "window_start")
-                .agg(
-                    F.count(F.lit(1)).alias("f"),
-                    F.count(F.when(page_ops.is_valid(), 1)).alias("v"),
-                )
-                .withColumn("day", window_day())
-                .cache()
-            )
-            days = sorted(r.day for r in add.select("day").distinct().collect())
-            current = windows.read_or_empty(WINDOW_DDL).where(F.col("day").isin(*days))
-            zero = F.lit(0).cast("bigint")
-            merged = current.drop("day").join(add.drop("day"), ["country", "window_start"], "full_outer").select(
-                "country",
-                "window_start",
-                (F.coalesce("fetches", zero) + F.coalesce("f", zero)).alias("fetches"),
-                (F.coalesce("valid", zero) + F.coalesce("v", zero)).alias("valid"),
-                (F.coalesce("invalid", zero) + F.coalesce("f", zero) - F.coalesce("v", zero)).alias("invalid"),
-            ).withColumn("day", window_day())
-            windows.replace_partitions(merged, token=tag, partitions=[(d.isoformat(),) for d in days])
-            add.unpersist()
-            compact(windows, WINDOW_DDL)
-        classified.unpersist()
+        fetches = (
+            new_fetches(batch, seen)
+            .select(*FETCH_KEY, "landed_at", "status", "day", page_ops.hour_start("fetched_at").alias("window_start"))
+            .withColumn("counted", F.col("landed_at") <= deadline)
+            .cache()
+        )
+        late.append(fetches.where("NOT counted").select(*FETCH_KEY, "landed_at", "window_start"), token=tag)
+        valid = F.count(F.when(page_ops.is_valid(), 1))
+        added = fetches.where("counted").groupBy("country", "window_start").agg(
+            F.count("*").alias("fetches"), valid.alias("valid"), (F.count("*") - valid).alias("invalid")
+        )
+        windows.append(added, token=tag)
+        seen.append(fetches.select(*FETCH_KEY, "status", "day"), token=tag)
+        fetches.unpersist()
 
     return handle
 
 
+def window_counts(windows: VersionedTable) -> DataFrame:
+    """Counts per market and hour over all batches so far."""
+    parts = windows.read_or_empty(WINDOW_DDL)
+    return parts.groupBy("country", "window_start").agg(*[F.sum(c).alias(c) for c in ("fetches", "valid", "invalid")])
+
+
 def start_page_status_windows(
     stream: DataFrame,
     windows: VersionedTable,
     late: VersionedTable,
+    seen: VersionedTable,
     checkpoint: str,
     lateness: _dt.timedelta = _dt.timedelta(days=14),
     available_now: bool = True,
 ):
-    handler = status_windows_handler(windows, late, lateness)
-    return start(deduplicated(stream), handler, checkpoint, "page_status_windows", available_now)
+    handler = status_windows_handler(windows, late, seen, lateness)
+    return start(stream, handler, checkpoint, "page_status_windows", available_now)
 
 
 def pages_to_warehouse_handler(
     markets: DataFrame,
-    versions: VersionedTable,
+    fetches: VersionedTable,
     page_rows: VersionedTable,
     archive: VersionedTable,
     quarantine: VersionedTable,
 ):
-    """Keep each page at its newest fetch.
-
-    Per batch: the newest fetch of each page in the batch replaces the page's
-    current version only if it was fetched later; replaced pages lose their
-    rows, and valid new versions of known markets bring their cleaned products.
-    Valid fetches' products are appended to the archive as they arrive and
-    invalid fetches to the quarantine. Page versions and page rows are split
-    into hash buckets of the page; a batch reads and rewrites only the buckets
-    of the pages it changes. Commits are ordered so that a rerun of a batch
-    after a failure redoes only what is missing.
+    """Append what each arriving fetch brings; :func:`warehouse_rows` picks every page's newest fetch.
+
+    Per batch: invalid fetches go to the quarantine, the products of valid ones to
+    the archive and, cleaned, to the page rows. The fetches themselves are
+    committed last: if a batch fails before, its rerun finds the same new
+    fetches and skips what is already there.
     """
     rules = market_rules(markets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = token(batch_id)
-        if versions.has_token(tag):
+        if fetches.has_token(tag):
             return
-        classified = page_ops.with_status(batch).cache()
-        if not quarantine.has_token(tag):
-            bad = classified.where(~page_ops.is_valid()).select(*FETCH_KEY, "status")
-            quarantine.append(bad, token=tag)
-        if not archive.has_token(tag):
-            archive.append(page_ops.unnest_products(classified).select(*FETCH_KEY, "position", "doc"), token=tag)
-
-        newest = (
-            classified.groupBy(*PAGE_KEY)
-            .agg(F.max(F.struct("fetched_at", "run_id", "status", "body")).alias("n"))
-            .select(*PAGE_KEY, "n.fetched_at", "n.run_id", "n.status", "n.body")
-            .withColumn("bucket", page_bucket())
-        )
-        buckets = sorted(r.bucket for r in newest.select("bucket").distinct().collect())
-        touched = [(b,) for b in buckets]
-        current = versions.read_or_empty(VERSIONS_DDL).where(F.col("bucket").isin(*buckets))
-        newer = newest.join(
-            current.select(*PAGE_KEY, F.struct("fetched_at", "run_id").alias("cur")), list(PAGE_KEY), "left"
-        ).where(F.col("cur").isNull() | (F.struct("fetched_at", "run_id") > F.col("cur")))
-        newer = newer.drop("cur").cache()
-
-        if not page_rows.has_token(tag):
-            products = page_ops.unnest_products(newer, keep=(*PAGE_KEY, "fetched_at", "run_id", "bucket"))
-            kept = (
-                page_rows.read_or_empty(PAGE_ROWS_DDL)
-                .where(F.col("bucket").isin(*buckets))
-                .join(newer.select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
-            )
-            fresh = kept.unionByName(page_listing_rows(products, rules))
-            page_rows.replace_partitions(fresh, token=tag, partitions=touched)
-        merged = current.join(newer.select(*PAGE_KEY), list(PAGE_KEY), "left_anti").unionByName(
-            newer.select(*PAGE_KEY, "fetched_at", "run_id", "status", "bucket")
-        )
-        versions.replace_partitions(merged, token=tag, partitions=touched)
-        newer.unpersist()
-        classified.unpersist()
-        for table, ddl_text in (
-            (page_rows, PAGE_ROWS_DDL),
-            (versions, VERSIONS_DDL),
-            (archive, ARCHIVE_DDL),
-            (quarantine, QUARANTINE_DDL),
-        ):
-            compact(table, ddl_text)
+        new = new_fetches(batch, fetches).cache()
+        quarantine.append(new.where(~page_ops.is_valid()).select(*FETCH_KEY, "status"), token=tag)
+        products = page_ops.unnest_products(new).cache()
+        archive.append(products.select(*FETCH_KEY, "position", "doc"), token=tag)
+        page_rows.append(page_listing_rows(products, rules), token=tag)
+        fetches.append(new.select(*FETCH_KEY, "status", "day"), token=tag)
+        products.unpersist()
+        new.unpersist()
 
     return handle
 
@@ -188,23 +134,29 @@ def page_listing_rows(products: DataFrame, rules: DataFrame) -> DataFrame:
     """Cleaned warehouse rows of unnested products, keeping their page identity."""
     ruled = with_fields(products.join(rules, "country"))
     kept = ruled.where(title_rule(field("product_title"), F.col("required_prefix")))
-    return kept.select("bucket", "search_id", "page", "fetched_at", "run_id", *clean_columns())
+    return kept.select("search_id", "page", "fetched_at", "run_id", *clean_columns())
 
 
 def start_pages_to_warehouse(
     stream: DataFrame,
     markets: DataFrame,
-    versions: VersionedTable,
+    fetches: VersionedTable,
     page_rows: VersionedTable,
     archive: VersionedTable,
     quarantine: VersionedTable,
     checkpoint: str,
     available_now: bool = True,
 ):
-    handler = pages_to_warehouse_handler(markets, versions, page_rows, archive, quarantine)
-    return start(deduplicated(stream), handler, checkpoint, "pages_to_warehouse", available_now)
+    handler = pages_to_warehouse_handler(markets, fetches, page_rows, archive, quarantine)
+    return start(stream, handler, checkpoint, "pages_to_warehouse", available_now)
 
 
-def warehouse_rows(page_rows: VersionedTable) -> DataFrame:
-    """The warehouse as it stands: the cleaned rows of every page's current version."""
-    return page_rows.read_or_empty(PAGE_ROWS_DDL).select(*names(CLEAN_COLUMNS))
+def warehouse_rows(page_rows: VersionedTable, fetches: VersionedTable) -> DataFrame:
+    """The warehouse as it stands: the cleaned rows of every page's newest fetch.
+
+    A page whose newest fetch is invalid has no rows.
+    """
+    newest = fetches.read_or_empty(FETCH_DDL).groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "run_id")).alias("n"))
+    current = newest.select(*PAGE_KEY, "n.fetched_at", "n.run_id")
+    rows = page_rows.read_or_empty(PAGE_ROWS_DDL)
+    return rows.join(current, [*PAGE_KEY, "fetched_at", "run_id"], "left_semi").select(*names(CLEAN_COLUMNS))
