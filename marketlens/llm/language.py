@@ -230,7 +230,8 @@ def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
 
-    return docs.withColumn("language", predict("text"))
+    # Else a filter on the result would run the prediction a second time.
+    return docs.withColumn("language", predict.asNondeterministic()("text"))
 
 
 def split_documents(docs: DataFrame) -> DataFrame:

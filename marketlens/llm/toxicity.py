@@ -202,7 +202,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.score(texts.tolist()))
 
-    return docs.withColumn("toxicity", score("text"))
+    # Else a filter on the result would run the scoring a second time.
+    return docs.withColumn("toxicity", score.asNondeterministic()("text"))
 
 
 def held_out(doc_id: str = "doc_id"):
