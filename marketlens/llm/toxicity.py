@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 MARGIN = 3.0
 TABLE_BITS = 21
 BYTES_AT_ONCE = 1 << 20
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 50
 
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, dtype=np.uint64), dtype=np.uint64)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
