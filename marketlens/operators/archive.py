@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.json_fields import product_fields
 from marketlens.schema import ARCHIVE_DOC_KEY
+from marketlens.sources.tables import checkpointed
 
 
 def asin_of(doc: str = "doc"):
@@ -111,3 +112,35 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def search_result_overlap(archive: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Ordered pairs of searches per market where the other one returns at least ``min_share`` of the first one's products.
+
+    To share that many of its n products, another search must return one of the
+    first one's n - ceil(min_share * n) + 1 rarest. Only those are matched to find
+    candidates, so products that all searches return do not multiply the pairs.
+    """
+    products = checkpointed(
+        archive.select("country", "search_id", asin_of().alias("asin")).where("asin IS NOT NULL AND search_id IS NOT NULL").distinct()
+    )
+    popularity = products.groupBy("country", "asin").agg(F.count("*").alias("searches"))
+    search = Window.partitionBy("country", "search_id")
+    ranked = (
+        products.join(popularity, ["country", "asin"])
+        .withColumn("products", F.count("*").over(search))
+        .withColumn("place", F.row_number().over(search.orderBy("searches", "asin")))
+    )
+    needed = F.greatest(F.ceil(F.col("products") * min_share - 1e-9), F.lit(1))
+    rare = ranked.where(F.col("place") <= F.col("products") - needed + 1).select("country", "asin", "search_id", "products")
+    other = products.withColumnRenamed("search_id", "other_search_id")
+    pairs = rare.join(other, ["country", "asin"]).where("search_id != other_search_id").select(
+        "country", "search_id", "other_search_id", "products"
+    ).distinct()
+    common = pairs.join(products, ["country", "search_id"]).join(other, ["country", "other_search_id", "asin"])
+    return (
+        common.groupBy("country", "search_id", "other_search_id").agg(
+            F.count("*").alias("common_products"), (F.count("*") / F.first("products")).alias("share")
+        )
+        .where(F.col("share") >= min_share)
+    )

@@ -184,3 +184,18 @@ def landing_delay_by_market(responses: DataFrame, lateness: str = LATENESS_BOUND
             F.count(F.when(F.col("too_late"), 1)).alias("too_late"),
         )
     )
+
+
+def landing_delay_percentiles(responses: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Median and 95th percentile of the delay to landing per market and UTC day of fetch.
+
+    The values are delays that occur, and their ranks are off by at most
+    ``rank_error`` of the number of fetches.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    found = landing_delays(responses).groupBy("country", day.alias("day")).agg(
+        F.count("*").alias("fetches"), F.percentile_approx("_delay_us", [0.5, 0.95], round(1 / rank_error)).alias("p")
+    )
+    return found.select(
+        "country", "day", "fetches", (F.col("p")[0] / 1_000_000).alias("p50_seconds"), (F.col("p")[1] / 1_000_000).alias("p95_seconds")
+    )

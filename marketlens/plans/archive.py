@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import archive as archive_ops
-from marketlens.operators import history
+from marketlens.operators import currency, history
 from marketlens.operators import pages as page_ops
 from marketlens.operators.markets import attach_market
 from marketlens.operators.raw_products import money_columns, parsed_distinct_rows
-from marketlens.plans.common import Inputs, output_table
+from marketlens.plans.common import Inputs, output_table, write_report
 from marketlens.schema import ARCHIVE_DOC_KEY
+from marketlens.sources.tables import checkpointed
+from marketlens.sources.versioned import VersionedTable, compact
 
 DEDUP_COLUMNS = (*ARCHIVE_DOC_KEY, "loaded_at", "doc")
 SNAPSHOT_DDL = "asin STRING, country STRING, observed_at TIMESTAMP, product_title STRING, price DECIMAL(20,6), source STRING"
@@ -76,14 +78,14 @@ def price_drop_alerts_job(spark: SparkSession, tables_dir: str, threshold_pct: f
 def upsert_listing_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landing zone's newest product observations into the latest-per-product snapshot.
 
-    The snapshot table starts from the archive's latest observations; each run
-    merges the landing observations into its current version and commits the
-    result as the next version. Merging the same input twice changes nothing.
+    Each run merges the archive's latest observations and then the landing
+    zone's into the current version and commits the result as the next version.
+    Merging the same input twice changes nothing.
     """
     t = Inputs(spark, tables_dir)
     snapshot = output_table(spark, tables_dir, "upsert_listing_snapshot", "snapshot")
-    if not snapshot.exists():
-        base = history.latest_listing_per_product(_observations(t)).select(
+    base = (
+        history.latest_listing_per_product(_observations(t)).select(
             "asin",
             "country",
             F.col("loaded_at").alias("observed_at"),
@@ -91,11 +93,35 @@ def upsert_listing_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFra
             "price",
             F.lit("archive").alias("source"),
         )
-        snapshot.overwrite(base)
+    )
+    current = history.merge_snapshot(snapshot.read(SNAPSHOT_DDL), base) if snapshot.exists() else base
     # Stored-twice copies give identical observations, which the per-product
     # maximum absorbs, so the bodies need no deduplicating shuffle first.
     classified = page_ops.with_status(t.search_responses)
     updates = history.latest_landing_observations(page_ops.unnest_products(classified), t.markets)
-    merged = history.merge_snapshot(snapshot.read(SNAPSHOT_DDL), updates)
+    merged = history.merge_snapshot(current, updates)
     snapshot.overwrite(merged)
     return snapshot.read(SNAPSHOT_DDL)
+
+
+def search_result_overlap_job(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Searches most of whose products another search returns as well."""
+    return archive_ops.search_result_overlap(Inputs(spark, tables_dir).product_archive, min_share)
+
+
+def price_by_model_in_one_currency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest dollar price per title prefix; prices without a currency or rate are counted in a report."""
+    t = Inputs(spark, tables_dir)
+    priced = currency.dollar_prices(history.latest_priced_listings(t.product_archive, t.markets), t.exchange_rates)
+    priced = checkpointed(priced)
+    write_report(spark, tables_dir, "price_by_model_in_one_currency", "not_converted", currency.not_converted(priced))
+    return currency.min_dollar_price_by_title_prefix(priced)
+
+
+def compacted_archive(archive: VersionedTable) -> DataFrame:
+    """Rewrite an archive of many small appended batches into one folder and read it back.
+
+    The old files serve readers until the new ones are complete.
+    """
+    compact(archive, max_folders=1)
+    return archive.read()

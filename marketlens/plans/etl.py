@@ -20,6 +20,7 @@ warehouse is built from the rows just archived. Write errors propagate.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from marketlens.operators.requests import build_page_requests
 from marketlens.plans.common import Inputs, output_table
 from marketlens.plans.warehouse import model_layers
 from marketlens.schema import CLEAN_COLUMNS, ddl, names
-from marketlens.sources.fetch import fetch_search_pages, land_pages, landing_table
+from marketlens.sources.fetch import land_pages
 from marketlens.sources.warehouse import publish_views
 
 ARCHIVE_DDL = (
@@ -95,6 +96,12 @@ def _require_valid_pages(classified: DataFrame) -> None:
         raise NoValidPages("no valid page in the landing zone; the warehouse is left unchanged")
 
 
+def _digest(rows: DataFrame) -> str:
+    """Changes when any row is added, removed or altered."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    return "-".join(str(x) for x in rows.agg(F.count("*"), total).first())
+
+
 def _archive_rows(products: DataFrame) -> DataFrame:
     return products.select(*ARCHIVE_COLUMNS, _now().alias("loaded_at"))
 
@@ -132,8 +139,9 @@ def run_restartable_load(
     each market's append committed on its own, and a restart archives only the
     valid latest pages whose (search, market, page, fetch time) is not in the
     archive yet. The warehouse is replaced only once every page is archived,
-    so an unfinished load leaves the previous warehouse readable. A restart
-    after a finished load commits nothing new.
+    so an unfinished load leaves the previous warehouse readable. It is replaced
+    when the valid latest pages or the market rules differ from those it was
+    built from; a restart after a finished load commits nothing new.
 
     ``max_batches`` bounds how many market batches one call archives; a call
     that stops early raises ``LoadInterrupted`` and the next call resumes.
@@ -159,11 +167,10 @@ def run_restartable_load(
         tables.archive.append(_archive_rows(batch))
         done += 1
 
-    archive_version = tables.archive.current_version()
-    token = f"archive-{archive_version}"
-    if not tables.warehouse.has_token(token):
-        archived = tables.archive.read(ARCHIVE_DDL).join(wanted, list(PAGE_IDENTITY), "left_semi")
-        tables.warehouse.overwrite(_clean(archived, markets), token=token)
+    digest = f"{_digest(wanted)}/{_digest(markets)}"
+    if (tables.warehouse.last_token() or "").partition(":")[2] != digest:
+        archived = tables.archive.read_or_empty(ARCHIVE_DDL).join(wanted, list(PAGE_IDENTITY), "left_semi")
+        tables.warehouse.overwrite(_clean(archived, markets), token=f"{tables.warehouse.current_version()}:{digest}")
     return tables.warehouse.read(ddl(CLEAN_COLUMNS))
 
 
@@ -199,35 +206,65 @@ def archive_to_warehouse_rebuild_job(spark: SparkSession, tables_dir: str) -> Da
     return warehouse.read(ddl(CLEAN_COLUMNS))
 
 
-
 def searches_to_reports(
     spark: SparkSession,
     searches: DataFrame,
     markets: DataFrame,
-    transport,
+    answer: Callable[[DataFrame], DataFrame],
     landing_root: str,
     dataset: str,
     tables: LoadTables,
-    concurrency: int = 8,
 ) -> dict[str, DataFrame]:
-    """Searches to reports: build the page requests, fetch them, land them, load
-    the warehouse and build the model layers (published as views).
+    """Searches to reports: build the page requests, have them answered, land the
+    answers, load the warehouse and build the model layers (published as views).
 
-    The fetched pages are landed before anything reads them, so requests are
-    sent once. Only pages of the current requests are loaded: pages an earlier,
-    longer run landed under the same ``dataset`` are left out.
+    ``answer`` turns requests into fetched pages, as ``fetch_search_pages`` does with a
+    transport. The answers are landed before anything reads them, so requests are
+    sent once, and only they are loaded.
     """
     requests = build_page_requests(searches, markets)
-    land_pages(fetch_search_pages(requests, transport, concurrency).withColumn("run_id", F.lit(None).cast("bigint")),
-               landing_root, dataset)
-    landed = (
-        landing_table(spark, landing_root)
-        .read()
-        .where(F.col("dataset") == dataset)
-        .join(requests.select("search_id", "country", "page"), ["search_id", "country", "page"], "left_semi")
-        .withColumn("landed_at", F.col("fetched_at"))
-    )
-    warehouse = run_load(spark, landed, markets, tables)
+    landed = land_pages(answer(requests).withColumn("run_id", F.lit(None).cast("bigint")), landing_root, dataset)
+    warehouse = run_load(spark, landed.withColumn("landed_at", F.col("fetched_at")), markets, tables)
     layers = model_layers(spark, warehouse, markets, money_is_float=False)
     publish_views(spark, layers)
     return layers
+
+
+def both_reports(layers: dict[str, DataFrame]) -> DataFrame:
+    """The rows of both reports as (report, label, value)."""
+    ratings, prices = layers["mts_avaliacoes_paises"], layers["mts_menor_preco_iphone"]
+    value = "decimal(38,6)"
+    return ratings.select(
+        F.lit("total_ratings").alias("report"), F.col("country").alias("label"), F.col("total_ratings").cast(value).alias("value")
+    ).unionByName(
+        prices.select(F.lit("min_price").alias("report"), F.col("title_prefix").alias("label"), F.col("min_price").cast(value).alias("value"))
+    )
+
+
+def listing_prices(listings: DataFrame, name: str) -> DataFrame:
+    """Lowest price above 0 per (asin, country), as a 32-bit float like the stored ones."""
+    price = F.col("product_price").cast("float")
+    return listings.where("asin IS NOT NULL").groupBy("asin", "country").agg(
+        F.min(F.when((price > 0) & ~F.isnan(price), price)).alias(name)
+    )
+
+
+def reload_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Products added, removed or repriced between two sets of listings."""
+    old = listing_prices(before, "price_before").withColumn("was", F.lit(True))
+    new = listing_prices(after, "price_after").withColumn("is", F.lit(True))
+    change = (
+        F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed")
+        .when(~F.col("price_before").eqNullSafe(F.col("price_after")), "repriced")
+    )
+    return (
+        old.join(new, ["asin", "country"], "full_outer").withColumn("change", change).where("change IS NOT NULL")
+        .select("asin", "country", "change", "price_before", "price_after")
+    )
+
+
+def reload_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a load of the landing zone would change in the warehouse; nothing is written."""
+    t = Inputs(spark, tables_dir)
+    fresh = _clean(page_ops.unnest_products(classified_latest_pages(t.search_responses)), t.markets)
+    return reload_changes(t.warehouse_listings, fresh)

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.json_fields import parsed_body, products_array
 from marketlens.operators import pages as page_ops
 from marketlens.operators import requests as request_ops
 from marketlens.plans.common import Inputs, output_table, write_report
@@ -141,3 +142,21 @@ def late_landed_fetches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_delay_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay between fetching and landing, per market and day."""
     return page_ops.landing_delay_by_market(Inputs(spark, tables_dir).search_responses)
+
+
+def landing_delay_percentiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of the landing delay per market and day."""
+    return page_ops.landing_delay_percentiles(Inputs(spark, tables_dir).search_responses)
+
+
+def response_file_products(files: DataFrame) -> DataFrame:
+    """One row per product of saved response files (``search_id``, ``country``, ``page`` and the whole ``body``).
+
+    Files without a readable product array give none; :func:`unreadable_files` lists them.
+    """
+    elements = files.select(*PAGE_KEY, F.posexplode(products_array(parsed_body(F.col("body")))).alias("position", "element"))
+    return elements.select(*PAGE_KEY, F.col("position").cast("int").alias("position"), F.to_json("element").alias("doc"))
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    return files.where(products_array(parsed_body(F.col("body"))).isNull()).select(*PAGE_KEY, "file_path")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import models, reports
+from marketlens.operators.data_tests import model_failures
 from marketlens.plans.common import Inputs, output_table
 from marketlens.sources.tables import job_dir
 from marketlens.sources.warehouse import publish_views, write_partitioned_by_country
@@ -154,3 +155,9 @@ def publish_model_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         one = spark.table(name).select(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def model_data_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of the model views break each data test."""
+    t = Inputs(spark, tables_dir)
+    return model_failures(model_layers(spark, t.warehouse_listings, t.markets), t.markets)

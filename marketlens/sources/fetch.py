@@ -12,6 +12,7 @@ action on the returned DataFrame would send the requests again.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import sys
 import urllib.error
 import urllib.parse
@@ -49,7 +50,7 @@ def http_transport(url: str, headers: dict[str, str], timeout: float = 30.0) ->
                 return response.status, None, response.read().decode("utf-8")
         except urllib.error.HTTPError as exc:
             return exc.code, str(exc), "{}"
-        except (urllib.error.URLError, TimeoutError, OSError) as exc:
+        except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
             return None, str(exc), "{}"
 
     return send
@@ -83,15 +84,17 @@ def fetch_search_pages(requests: DataFrame, transport: Transport, concurrency: i
     return spread.mapInPandas(fetch, FETCHED_SCHEMA)
 
 
-LANDING_PARTITIONS = ("dataset", "country", "page")
-
-
 def landing_table(spark, root: str) -> VersionedTable:
-    """The landed pages under ``root``, partitioned by dataset, country and page."""
-    return VersionedTable(spark, root, LANDING_PARTITIONS)
+    """The landed pages under ``root``, partitioned by dataset."""
+    return VersionedTable(spark, root, ("dataset",))
+
 
+def land_pages(fetched: DataFrame, root: str, dataset: str) -> DataFrame:
+    """Append fetched pages under ``root`` and return the rows just landed.
 
-def land_pages(fetched: DataFrame, root: str, dataset: str) -> None:
-    """Land fetched pages under ``root``. A rewrite replaces only the
-    (dataset, country, page) partitions it writes; nothing is deleted."""
-    landing_table(fetched.sparkSession, root).replace_partitions(fetched.withColumn("dataset", F.lit(dataset)))
+    Earlier fetches stay, those of other searches and the same page's own; a load
+    takes each page's newest. The requests behind ``fetched`` are sent once here.
+    """
+    table = landing_table(fetched.sparkSession, root)
+    version = table.append(fetched.withColumn("dataset", F.lit(dataset)))
+    return table.read_version(version)

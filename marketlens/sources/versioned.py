@@ -97,6 +97,10 @@ class VersionedTable:
     def has_token(self, token: str) -> bool:
         return any(c.token == token for c in self._log())
 
+    def last_token(self) -> str | None:
+        log = self._log()
+        return log[-1].token if log else None
+
     def layout(self) -> dict[str, set[str]]:
         """Live folders, each with the partition keys later commits replaced."""
         live: dict[str, set[str]] = {}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.markets import default_markets
 from marketlens.operators.requests import build_page_requests, rejected_searches, unknown_market_codes
 from marketlens.plans.etl import LoadTables, searches_to_reports
+from marketlens.sources.fetch import fetch_search_pages
 from marketlens.sources.landing import scan_response_files
 
 SEARCHES = "search_id BIGINT, dataset STRING, endpoint STRING, query STRING, pages INT, markets ARRAY<STRING>"
@@ -65,7 +66,8 @@ def test_searches_to_reports(spark, fresh_output):
     scratch = tempfile.mkdtemp(prefix="marketlens-pipeline-")
     tables = LoadTables(spark, scratch, "pipeline")
     layers = searches_to_reports(
-        spark, searches(spark).where("search_id = 1"), default_markets(spark), made_up_service,
+        spark, searches(spark).where("search_id = 1"), default_markets(spark),
+        lambda requests: fetch_search_pages(requests, made_up_service),
         os.path.join(scratch, "landing"), "produtos", tables,
     )
     assert sorted(r.product_id for r in spark.table("int_produtos").collect()) == ["XBR", "XCA", "XUS"]

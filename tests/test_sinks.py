@@ -87,9 +87,12 @@ def test_landed_pages_round_trip(spark, folder):
     )
     root = os.path.join(folder, "landing")
     land_pages(fetched, root, "produtos")
-    land_pages(fetched.where("page = 1"), root, "produtos")
+    again = land_pages(fetched.where("page = 1").withColumn("search_id", F.lit(2)), root, "produtos")
+    assert rows(again, "search_id", "page") == [(2, 1)]
     back = landing_table(spark, root).read()
-    assert rows(back, "dataset", "country", "page", "status_code") == [("produtos", "US", 1, 200), ("produtos", "US", 2, None)]
+    assert rows(back, "dataset", "search_id", "page", "status_code") == [
+        ("produtos", 1, 1, 200), ("produtos", 1, 2, None), ("produtos", 2, 1, 200),
+    ]
 
 
 def test_compaction_keeps_rows_and_tokens(spark, folder):
