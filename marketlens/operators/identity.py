@@ -4,11 +4,11 @@ Listings of one phone model carry different asins per market and titles in
 different languages ("Apple iPhone 15 Pro, 256GB" / "APPLE IPHONE 15 Pro
 (256 GB) – Schwarz"). A *model key* is read from the normalised title with
 regular expressions: line (iphone), generation, tier (pro max, pro, plus, mini,
-...) and storage. Other products (cases, screen protectors, chargers, earbuds,
-...) are keyed by their kind, read from a multilingual list of phrases, their
-brand (the title's first word) and the phone they fit. Asins are then linked when they share a key, the same normalised title,
-or the same asin in several markets, and each connected group is one model
-identity, labelled by its smallest asin.
+...) and storage. Accessories are keyed by their kind, read from a multilingual
+list of phrases, their brand (the title's first word) and the phone they fit. Asins
+are then linked when they share a key, the same normalised title, or the same asin
+in several markets, and each connected group is one model identity, labelled by
+its smallest asin.
 """
 
 from __future__ import annotations
@@ -21,40 +21,31 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import normalise_title
 from marketlens.operators.graph import connected_components
 
-# Words that mark a listing as an accessory for a phone rather than the phone
-# itself, in the markets' languages (lower-case, after normalisation).
-ACCESSORY_WORDS = (
-    "case", "cover", "capa", "capinha", "funda", "hülle", "handyhülle", "coque", "custodia",
-    "película", "pelicula", "protector", "protetor", "protecteur", "schutzglas", "panzerglas",
-    "glass", "vidro", "cristal", "cable", "cabo", "kabel", "câble", "charger", "carregador",
-    "cargador", "ladegerät", "chargeur", "adapter", "adaptador", "earbuds", "fone", "stand",
-    "holder", "suporte", "soporte", "halterung", "mount", "strap", "pulseira", "band", "skin",
-    "sticker", "lens", "lente", "battery", "bateria", "akku", "wallet", "carteira",
-)
-
-MODEL = r"\biphone\s*(\d{1,2}|se|xr|xs|x)\b"
-TIER = r"\biphone\s*(?:\d{1,2}|se|xr|xs|x)\s*(pro\s*max|pro|plus|max|mini|e)?\b"
-STORAGE = r"\b(\d{2,4})\s*(gb|tb)\b"
-
-
-# Product kinds and the phrases that name them in the markets' languages
-# (lower-case, after normalisation). The first kind whose phrase a title
-# contains is its kind.
-PRODUCT_KINDS = (
-    ("screen_protector", ("screen protector", "protector de pantalla", "película", "pelicula", "schutzglas",
-                          "panzerglas", "protection d'écran", "verre trempé", "protetor de tela")),
-    ("case", ("case", "funda", "capa", "capinha", "coque", "hülle", "handyhülle", "custodia", "cover")),
+GENERATION = r"(\d{1,2}e?|se|xr|xs|x)"
+MODEL = rf"\biphone\s*{GENERATION}\b"
+TIER = rf"\biphone\s*{GENERATION}\s*(pro\s*max|pro|plus|max|mini)?\b"
+STORAGE = r"\b(\d{1,4})\s*(gb|tb)\b"
+
+# Kinds of accessories and the phrases that name them in the markets' languages
+# (lower-case, after normalisation). A title that contains one is no phone; the
+# first kind whose phrase it contains is its kind.
+ACCESSORY_KINDS = (
+    ("screen_protector", ("screen protector", "protector de pantalla", "protecteur d'écran", "protection d'écran",
+                          "protetor de tela", "verre trempé", "tempered glass", "película", "pelicula", "schutzglas",
+                          "panzerglas", "vidrio templado", "cristal templado", "vidro temperado", "pellicola")),
+    ("case", ("case", "cover", "funda", "capa", "capinha", "coque", "hülle", "handyhülle", "custodia")),
+    ("power_bank", ("power bank", "powerbank", "batería externa", "batterie externe", "carregador portátil")),
     ("charger", ("charger", "cargador", "carregador", "chargeur", "ladegerät", "caricatore")),
     ("cable", ("cable", "cabo", "kabel", "câble", "cavo")),
-    ("earbuds", ("earbuds", "kopfhörer", "audífonos", "écouteurs", "fone de ouvido", "auriculares")),
-    ("headphones", ("headphones",)),
+    ("adapter", ("adapter", "adaptador", "adaptateur")),
+    ("earbuds", ("earbuds", "kopfhörer", "audífonos", "écouteurs", "fone de ouvido", "auriculares", "headphones")),
     ("smart_watch", ("smart watch", "smartwatch", "relógio inteligente", "reloj inteligente", "montre connectée")),
-    ("power_bank", ("power bank", "powerbank", "batería externa", "batterie externe", "carregador portátil")),
     ("speaker", ("speaker", "altavoz", "lautsprecher", "enceinte", "caixa de som")),
-    ("streaming_stick", ("streaming stick",)),
-    ("game_controller", ("game controller", "controller", "mando", "manette", "controle")),
-    ("tablet_stand", ("tablet stand", "soporte para tablet", "tablet-ständer", "support tablette")),
-    ("keyboard", ("keyboard", "teclado", "tastatur", "clavier")),
+    ("stand", ("stand", "holder", "mount", "suporte", "soporte", "halterung", "ständer", "support")),
+    ("strap", ("strap", "pulseira", "correa", "armband")),
+    ("battery", ("battery", "bateria", "batería", "akku", "batterie")),
+    ("lens", ("lens", "lente", "objektiv", "objectif")),
+    ("wallet", ("wallet", "carteira", "cartera", "portefeuille")),
 )
 
 
@@ -62,29 +53,30 @@ def _phrase(words) -> str:
     return r"\b(" + "|".join(re.escape(w) for w in words) + r")\b"
 
 
-def product_kind(title):
+def accessory_kind(title):
     kind = F.lit(None).cast("string")
-    for name, words in reversed(PRODUCT_KINDS):
+    for name, words in reversed(ACCESSORY_KINDS):
         kind = F.when(title.rlike(_phrase(words)), F.lit(name)).otherwise(kind)
     return kind
 
 
 def model_key(title):
     """Identity key of a normalised title: 'iphone-15-pro-256gb' for a phone,
-    'case-korvo-iphone-15-pro' (kind, brand, phone it fits) for other products,
-    NULL when neither can be read."""
-    accessory = title.rlike(_phrase(ACCESSORY_WORDS))
-    generation = F.regexp_extract(title, MODEL, 1)
-    tier = F.nullif(F.regexp_replace(F.regexp_extract(title, TIER, 1), r"\s+", ""), F.lit(""))
-    storage = F.nullif(
-        F.concat(F.regexp_extract(title, STORAGE, 1), F.regexp_extract(title, STORAGE, 2)), F.lit("")
-    )
+    'case-korvo-iphone-15-pro' (kind, brand, phone it fits) for an accessory.
+
+    NULL when no phone is named, or when an accessory's title starts with its kind
+    instead of a brand: kind and brand alone, or kind and phone, fit many products.
+    """
+    generation = F.nullif(F.regexp_extract(title, MODEL, 1), F.lit(""))
+    tier = F.nullif(F.regexp_replace(F.regexp_extract(title, TIER, 2), r"\s+", ""), F.lit(""))
+    size = F.nullif(F.concat(F.regexp_extract(title, STORAGE, 1), F.regexp_extract(title, STORAGE, 2)), F.lit(""))
+    storage = F.when(size == "1024gb", "1tb").otherwise(size)
+    kind = accessory_kind(title)
+    every_phrase = [w for _, words in ACCESSORY_KINDS for w in words]
+    brand = F.when(~title.rlike("^" + _phrase(every_phrase)), F.regexp_extract(title, r"^(\S+)", 1))
     phone = F.concat_ws("-", F.lit("iphone"), generation, tier, storage)
-    fits = F.when(generation != "", F.concat_ws("-", F.lit("iphone"), generation, tier))
-    brand = F.regexp_extract(title, r"^(\S+)", 1)
-    kind = product_kind(title)
-    other = F.when(kind.isNotNull() & (brand != ""), F.concat_ws("-", kind, brand, fits))
-    return F.when((generation != "") & ~accessory, phone).otherwise(other)
+    fitted = F.concat_ws("-", kind, brand, F.lit("iphone"), generation, tier)
+    return F.when(generation.isNotNull() & kind.isNull(), phone).when(generation.isNotNull() & brand.isNotNull(), fitted)
 
 
 def listing_titles(warehouse: DataFrame, archive_products: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.floats import float_to_long
 from marketlens.functions.text import case_accent_key, title_prefix
-from marketlens.operators.markets import bounded_broadcast, market_rules
+from marketlens.operators.markets import market_rules
 from marketlens.schema import MONEY
 
 
@@ -149,13 +149,12 @@ def cross_market_prices(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ratings_rank_per_country(staged: DataFrame, max_broadcast_values: int = 1_000_000) -> DataFrame:
+def ratings_rank_per_country(staged: DataFrame) -> DataFrame:
     """Dense rank of every product within its market by its greatest rating count.
 
     A dense rank depends only on the distinct counts of the market, so the
     ranking window runs over distinct (country, count) values -- far fewer
-    than products -- and the rank is joined back. The value table is
-    broadcast when its size is checked small, else joined with a shuffle.
+    than products -- and the rank is joined back.
     """
     per_product = (
         staged.groupBy("country", F.col("product_id"))
@@ -167,6 +166,6 @@ def ratings_rank_per_country(staged: DataFrame, max_broadcast_values: int = 1_00
         "rank",
         F.dense_rank().over(Window.partitionBy("country").orderBy(F.col("num_ratings").desc())).cast("int"),
     )
-    return per_product.join(bounded_broadcast(ranked, max_broadcast_values), ["country", "num_ratings"]).select(
+    return per_product.join(ranked, ["country", "num_ratings"]).select(
         "country", "product_id", "num_ratings", "rank"
     )

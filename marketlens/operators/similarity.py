@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import normalise_title
+from marketlens.sources.tables import checkpointed
 
 
 def normalised_titles(titles: DataFrame, column: str = "product_title") -> DataFrame:
@@ -63,21 +64,27 @@ def jaccard(a, b):
 
 
 def near_duplicate_titles(titles: DataFrame, threshold: float = 0.85, bands: int = 16, rows: int = 6) -> DataFrame:
-    """Pairs (title_a < title_b) of normalised titles with word Jaccard >= threshold."""
-    banded = minhash_bands(word_sets(titles), bands, rows)
-    a = banded.select(F.col("title").alias("title_a"), F.col("words").alias("wa"), "band", "bucket")
-    b = banded.select(F.col("title").alias("title_b"), F.col("words").alias("wb"), "band", "bucket")
-    size_ok = (F.size("wa") >= F.ceil(F.size("wb") * threshold)) & (F.size("wb") >= F.ceil(F.size("wa") * threshold))
-    candidates = (
-        a.join(b, ["band", "bucket"])
-        .where((F.col("title_a") < F.col("title_b")) & size_ok)
-        .select("title_a", "title_b", "wa", "wb")
-        .dropDuplicates(["title_a", "title_b"])
-    )
-    return (
-        candidates.select("title_a", "title_b", jaccard(F.col("wa"), F.col("wb")).alias("similarity"))
+    """Pairs (title_a < title_b) of normalised titles with word Jaccard >= threshold.
+
+    Titles with the same words are one text to compare; only its hash goes through
+    the bands, and words are fetched for the distinct candidate pairs alone.
+    """
+    words = word_sets(titles).withColumn("words", F.array_sort("words")).withColumn("id", F.xxhash64("words"))
+    texts = checkpointed(words.groupBy("id").agg(F.first("words").alias("words")))
+    banded = minhash_bands(texts.select(F.col("id").alias("title"), "words"), bands, rows).select("title", "band", "bucket")
+    left, right = (banded.select(F.col("title").alias(x), "band", "bucket") for x in ("a", "b"))
+    candidates = left.join(right, ["band", "bucket"]).where("a < b").select("a", "b").distinct()
+    sides = [texts.select(F.col("id").alias(x), F.col("words").alias(f"{x}_words")) for x in ("a", "b")]
+    alike = (
+        candidates.join(sides[0], "a").join(sides[1], "b")
+        .select("a", "b", jaccard(F.col("a_words"), F.col("b_words")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    both = alike.unionByName(alike.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity")).unionByName(
+        texts.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(1.0).alias("similarity"))
+    )
+    named = [words.select(F.col("id").alias(x), F.col("title").alias(f"title_{x}")) for x in ("a", "b")]
+    return both.join(named[0], "a").join(named[1], "b").where("title_a < title_b").select("title_a", "title_b", "similarity")
 
 
 def miss_probability(similarity: float, bands: int = 16, rows: int = 6) -> float:

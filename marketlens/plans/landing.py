@@ -49,9 +49,11 @@ def land_latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_landed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and product count of every distinct fetch; unusable fetches are quarantined."""
     t = Inputs(spark, tables_dir)
-    classified = page_ops.validate_landed_pages(t.search_responses)
-    bad = classified.where(~F.col("status").isin(*page_ops.VALID_STATUSES))
-    write_report(spark, tables_dir, "validate_landed_pages", "quarantine", bad)
+    # Written once, so that the bodies are parsed once for both results.
+    classified = write_report(
+        spark, tables_dir, "validate_landed_pages", "statuses", page_ops.validate_landed_pages(t.search_responses)
+    ).read()
+    write_report(spark, tables_dir, "validate_landed_pages", "quarantine", classified.where(~page_ops.is_valid()))
     return classified
 
 

@@ -91,7 +91,7 @@ def test_identities_link_one_model_across_languages(spark):
     )
     got = {r.asin: (r.model_id, r.model_key) for r in resolve_identities(listings).collect()}
     assert got["A1"] == got["B7"] == ("A1", "iphone-15-pro-256gb")
-    assert got["C3"] == ("C3", "case-capa-iphone-15-pro")
+    assert got["C3"] == ("C3", None)  # no brand to tell it from other cases
     assert got["D4"] == ("D4", "iphone-15-128gb")
 
 
@@ -110,7 +110,23 @@ def test_identities_link_accessories_across_languages(spark):
     got = {r.asin: (r.model_id, r.model_key) for r in resolve_identities(listings).collect()}
     assert got["K1"] == got["K2"] == got["K3"] == ("K1", "screen_protector-korvo-iphone-15-mini")
     assert got["K4"] == ("K4", "case-korvo-iphone-15-mini")
-    assert got["K5"] == ("K5", "earbuds-korvo")
+    assert got["K5"] == ("K5", None)
+
+
+def test_identities_keep_different_products_apart(spark):
+    # Made-up listings: a large and a small phone of a newer line, protectors in French, and two cables of one brand.
+    listings = spark.createDataFrame(
+        [
+            ("P1", "US", "Apple iPhone 16 Pro, 1 TB, Black"), ("P2", "MX", "Apple iPhone 16 Pro (1024 GB) negro"),
+            ("P3", "US", "Apple iPhone 16e 128GB"), ("P4", "US", "Apple iPhone 16 128GB"),
+            ("V1", "FR", "Korvo Verre trempé pour iPhone 16 Pro"), ("V2", "US", "Korvo Screen Protector for iPhone 16 Pro"),
+            ("V3", "FR", "Anso Verre trempé pour iPhone 16 Pro"),
+            ("W1", "US", "Korvo USB-C Cable 2m"), ("W2", "US", "Korvo HDMI Cable 1m"),
+        ],
+        "asin STRING, country STRING, product_title STRING",
+    )
+    groups = {r.asin: r.model_id for r in resolve_identities(listings).collect()}
+    assert groups == {"P1": "P1", "P2": "P1", "P3": "P3", "P4": "P4", "V1": "V1", "V2": "V1", "V3": "V3", "W1": "W1", "W2": "W2"}
 
 
 def test_components_of_a_small_graph(spark):

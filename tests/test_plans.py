@@ -49,3 +49,14 @@ def test_fetch_deduplication_does_not_move_bodies(spark):
     for exchange in re.findall(r"Exchange hashpartitioning.*", text):
         assert "body" not in exchange
     assert "first(body" not in text
+
+
+def test_narrow_results_drop_repeats_without_sorting(spark):
+    for job in (raw.truncate_star_rating_job, raw.cast_listing_counts_job, raw.parse_prices_job):
+        text = plan(job(spark, dataset("sf0.001")))
+        assert "SortAggregate" not in text and "Sort [" not in text
+
+
+def test_market_sets_come_from_one_cleaned_table(spark):
+    text = plan(raw.union_market_frames_job(spark, dataset("sf0.001")))
+    assert "product_archive" not in text and "from_json" not in text
