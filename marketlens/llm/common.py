@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from marketlens.sources.tables import checkpoint_root
+from marketlens.operators.graph import is_star_forest, large_star, small_star
+from marketlens.sources.tables import checkpoint_root, checkpointed
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -34,3 +35,14 @@ def sample_by_label(rows: DataFrame, label: str, size: int) -> list[Row]:
     for row in counts:
         taken = taken | ((F.col(label) == row[label]) & (chance < size / row["count"]))
     return rows.where(taken).collect()
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(src, dst): each linked id with the smallest one reachable, which has no row itself.
+
+    ``edges`` lead from the larger id (src) to the smaller (dst).
+    """
+    edges = checkpointed(edges)
+    while not is_star_forest(edges):
+        edges = checkpointed(small_star(large_star(edges)))
+    return edges

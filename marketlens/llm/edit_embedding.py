@@ -94,24 +94,31 @@ def fingerprint(text: str) -> bytes:
     return step.to_bytes(HEADER, "big") + np.packbits(np.concatenate(bits) if bits else np.empty(0, np.uint8)).tobytes()
 
 
+def unpacked(prints: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Steps of each fingerprint's walk, and its bits by stretch; bits beyond its end are 0."""
+    steps = np.array([int.from_bytes(p[:HEADER], "big") for p in prints], dtype=np.int64)
+    width = -(-max(map(len, prints), default=HEADER) // 8) * 8
+    raw = np.frombuffer(b"".join(p[HEADER:].ljust(width, b"\0") for p in prints), np.uint8)
+    return steps, np.unpackbits(raw.reshape(len(prints), -1, SAMPLES // 8), axis=2)
+
+
+def likenesses(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Estimated share of the longer walk on which texts agree, from 0 to 1, pair by pair of unpacked fingerprints."""
+    common, longest = np.minimum(left[0], right[0]), np.maximum(left[0], right[0])
+    alike = np.zeros(len(common))
+    for stretch in range(min(left[1].shape[1], right[1].shape[1])):
+        start, end = (SAMPLES << stretch) >> 1 if stretch else 0, SAMPLES << stretch
+        sampled = np.searchsorted(_stretch(stretch), common)
+        differ = (left[1][:, stretch] ^ right[1][:, stretch]) & (np.arange(SAMPLES) < sampled[:, None])
+        # Half of the bits of unlike texts agree by chance.
+        share = 1 - 2 * differ.sum(axis=1) / np.maximum(sampled, 1)
+        alike += np.where(sampled > 0, np.maximum(np.minimum(end, common) - start, 0) * share, 0)
+    return np.where(longest > 0, np.clip(alike / np.maximum(longest, 1), 0, 1), 1.0)
+
+
 def likeness(left: bytes, right: bytes) -> float:
-    """Estimated share of the longer walk on which two fingerprints' texts agree, from 0 to 1."""
-    steps = [int.from_bytes(f[:HEADER], "big") for f in (left, right)]
-    if left == right:
-        return 1.0
-    common, longest = min(steps), max(steps)
-    differ = np.unpackbits(np.frombuffer(left[HEADER:], np.uint8)[: len(right) - HEADER]
-                           ^ np.frombuffer(right[HEADER:], np.uint8)[: len(left) - HEADER])
-    alike, start, stretch = 0.0, 0, 0
-    while start < common:
-        end = SAMPLES << stretch
-        sampled = int((_stretch(stretch) < common).sum())
-        if sampled:
-            # Half of the bits of unlike texts agree by chance.
-            here = differ[stretch * SAMPLES : stretch * SAMPLES + sampled]
-            alike += (min(end, common) - start) * (1 - 2 * here.mean())
-        start, stretch = end, stretch + 1
-    return float(min(max(alike / longest, 0.0), 1.0))
+    """Likeness of two fingerprints' texts; 1 for equal fingerprints."""
+    return 1.0 if left == right else float(likenesses(unpacked([left]), unpacked([right]))[0])
 
 
 @F.pandas_udf(T.BinaryType())
@@ -123,5 +130,10 @@ def fingerprint_column(texts: pd.Series) -> pd.Series:
 @F.pandas_udf(T.DoubleType())
 def likeness_column(left: pd.Series, right: pd.Series) -> pd.Series:
     """Likeness of two columns of fingerprints; null where either is null."""
-    pairs: Sequence = list(zip(left, right))
-    return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in pairs], dtype=float)
+    result = np.full(len(left), np.nan)
+    known = np.flatnonzero(left.notna() & right.notna())
+    for part in np.array_split(known, len(known) // 1000 + 1):
+        if len(part):
+            result[part] = likenesses(unpacked(left.iloc[part].tolist()), unpacked(right.iloc[part].tolist()))
+    result[(left == right).to_numpy()] = 1
+    return pd.Series(result)

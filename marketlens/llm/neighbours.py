@@ -17,7 +17,7 @@ neighbour introduces them in groups of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import saved
+from marketlens.llm.groups import by_group
 from marketlens.sources.tables import read_table
 
 DEGREE = 32
@@ -123,25 +124,6 @@ def _first_edges(nodes: DataFrame, turn: int) -> DataFrame:
     return placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").mapInArrow(link, EDGES)
 
 
-def _by_group(column: str, handle: Callable[[pa.Table], Iterator[pa.RecordBatch]]):
-    """Function for mapInArrow that hands on whole groups of rows sorted by ``column``, many at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = table if rest is None else pa.concat_tables([rest, table])
-            keys = rest.column(column).to_numpy()
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if whole:
-                yield from handle(rest.slice(0, whole).combine_chunks())
-                rest = rest.slice(whole)
-        if rest is not None and rest.num_rows:
-            yield from handle(rest.combine_chunks())
-
-    return run
-
-
 def _introduce(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Edges between members of the same circle that are nearer than the farthest neighbour known."""
     x, ids, farthest = _vectors(table), table.column("member").to_numpy(), table.column("farthest").to_numpy()
@@ -174,7 +156,7 @@ def _descend(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     guests = nodes.join(limits.withColumnRenamed("src", "id"), "id").withColumnRenamed("id", "member")
     circles = known.unionByName(knowing).distinct().join(guests, "member").select("circle", "member", "code", "scale", "farthest")
-    new = circles.repartition("circle").sortWithinPartitions("circle").mapInArrow(_by_group("circle", _introduce), EDGES)
+    new = circles.repartition("circle").sortWithinPartitions("circle").mapInArrow(by_group("circle", _introduce), EDGES)
     return saved(_nearest(edges.unionByName(new), DEGREE))
 
 
@@ -212,7 +194,7 @@ def walk_graph(nodes: DataFrame, edges: DataFrame, queries: DataFrame) -> DataFr
             .join(nodes.withColumnRenamed("id", "dst"), "dst").select("src", "dst", "code", "scale")
         )
         rows = reached.unionByName(own.select("src", F.lit(None).cast("long").alias("dst"), "code", "scale"))
-        new = rows.repartition("src").sortWithinPartitions("src", "dst").mapInArrow(_by_group("src", _measure), EDGES)
+        new = rows.repartition("src").sortWithinPartitions("src", "dst").mapInArrow(by_group("src", _measure), EDGES)
         beam = saved(
             beam.withColumn("seen", F.lit(True)).unionByName(new.withColumn("seen", F.lit(False)))
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= BREADTH).drop("place")

@@ -24,10 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import saved
+from marketlens.llm.common import saved, smallest_reachable
 from marketlens.llm.gray_index import GrayIndex, gray_rank
-from marketlens.operators.graph import is_star_forest, large_star, small_star
-from marketlens.sources.tables import checkpointed, read_table
+from marketlens.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -145,12 +144,10 @@ def near_duplicates(
     firsts = saved(prints.where("doc_id IS NOT NULL").groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     links = link_fingerprints(firsts.select("fp"), max_distance, cell_rows)
     ends = firsts.select(F.col("fp").alias("linked"), F.col("first_id").alias("linked_id"))
-    edges = checkpointed(
+    edges = smallest_reachable(
         links.distinct().join(firsts, "fp").join(ends, "linked")
         .select(F.greatest("first_id", "linked_id").alias("src"), F.least("first_id", "linked_id").alias("dst"))
     )
-    while not is_star_forest(edges):
-        edges = checkpointed(small_star(large_star(edges)))
     groups = saved(
         firsts.join(edges.withColumnRenamed("src", "first_id"), "first_id", "left")
         .select("fp", F.coalesce("dst", "first_id").alias("component_id"))

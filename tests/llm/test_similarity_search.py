@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marketlens.llm import neighbours, simhash
+from marketlens.llm import fingerprints, neighbours, simhash
 from marketlens.llm.edit_embedding import fingerprint, likeness
 from marketlens.llm.gray_index import GrayIndex, gray_rank
 
@@ -114,3 +114,20 @@ def test_likeness_follows_the_edits():
     assert np.median(few) > 0.9 and np.mean(few) > 0.8
     assert np.mean(half) == pytest.approx(0.5, abs=0.05)
     assert np.mean(none) < 0.05
+
+
+def test_copies_with_few_edits_are_grouped(spark):
+    chance = random.Random(6)
+    rows = []
+    for family in range(30):
+        text = "".join(chance.choices("abcdefghij klmnop", k=chance.choice((900, 1020, 1030, 5000))))
+        for copy in range(6):
+            at = chance.randrange(len(text) // 2, len(text))
+            rows.append((family * 10 + copy, text[:at] + "XY"[: copy % 3] + text[at + copy % 2 :]))
+    rows += [(1000, None), (1001, ""), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in fingerprints.near_copies(docs).collect()}
+    assert groups[1000] == groups[1001] == groups[None] == 1000
+    copies = [(i, g) for i, g in groups.items() if i is not None and i < 1000]
+    assert all(g // 10 == i // 10 for i, g in copies)
+    assert np.mean([g == i // 10 * 10 for i, g in copies]) > 0.95
