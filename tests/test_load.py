@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import pages as page_ops
+from marketlens.operators.markets import default_markets
+from marketlens.plans.archive import upsert_listing_snapshot_job
 from marketlens.plans.common import Inputs
 from marketlens.plans.etl import (
     ARCHIVE_DDL,
@@ -16,6 +21,7 @@ from marketlens.plans.etl import (
     run_restartable_load,
 )
 from marketlens.schema import CLEAN_COLUMNS, ddl
+from marketlens.streaming.common import ARCHIVE_SCHEMA, LANDING_SCHEMA
 from tests.conftest import assert_same_rows, dataset, spark_rows
 
 
@@ -79,3 +85,49 @@ def test_quarantine_names_invalid_pages_and_unknown_markets(spark, inputs):
     classified = page_ops.with_status(page_ops.latest_pages(inputs.search_responses))
     invalid = classified.where(~page_ops.is_valid()).count()
     assert quarantined.where(F.col("reason") != "unknown_market").count() == invalid > 0
+
+
+def page(search, fetched_hour, products, status=200):
+    # A made-up landed page with the given products.
+    fetched = dt.datetime(2025, 3, 1, fetched_hour)
+    body = json.dumps({"data": {"products": products}}) if status == 200 else "{}"
+    return (search, 1, "US", 1, fetched, fetched, status, None, body)
+
+
+def test_restart_follows_new_pages_and_rules(spark, fresh_output):
+    phone = [{"asin": "A", "product_title": "Phone", "product_price": "$5.00"}]
+    case = [{"asin": "B", "product_title": "Case", "product_price": "$7.00"}]
+    markets = default_markets(spark)
+    strict = markets.withColumn("required_prefix", F.when(F.col("country") == "US", "Case").otherwise(F.col("required_prefix")))
+    tables = LoadTables(spark, fresh_output, "restarted")
+    steps = [
+        ([page(1, 1, [])], markets, []),
+        ([page(1, 1, []), page(1, 2, phone), page(2, 1, case)], markets, ["A", "B"]),
+        ([page(1, 1, []), page(1, 2, phone), page(2, 1, case)], strict, ["B"]),
+        ([page(1, 1, []), page(1, 2, phone), page(1, 3, None, 503), page(2, 1, case)], markets, ["B"]),
+        ([page(1, 1, []), page(1, 2, phone), page(2, 1, case)], markets, ["A", "B"]),
+    ]
+    for i, (rows, rules, expected) in enumerate(steps):
+        landed = spark.createDataFrame(rows, LANDING_SCHEMA)
+        restarted = run_restartable_load(spark, landed, rules, tables)
+        assert sorted(r.asin for r in restarted.collect()) == expected
+        once = run_load(spark, landed, rules, LoadTables(spark, fresh_output, f"once_{i}"))
+        assert sorted(r.asin for r in once.collect()) == expected
+
+
+def test_snapshot_takes_in_products_archived_later(spark, fresh_output, tmp_path):
+    def archived(asin, hour):
+        doc = json.dumps({"asin": asin, "product_title": asin, "product_price": "$1.00"})
+        return (1, 1, "US", 1, hour, dt.datetime(2025, 3, 1, hour), doc)
+
+    default_markets(spark).write.parquet(f"{tmp_path}/markets.parquet")
+    landed = [page(1, 5, [{"asin": "L", "product_title": "L", "product_price": "$2.00"}])]
+    spark.createDataFrame(landed, LANDING_SCHEMA).write.parquet(f"{tmp_path}/search_responses.parquet")
+    for rows, expected in (
+        ([archived("A", 1)], {"A": "archive", "L": "landing"}),
+        ([archived("B", 2), archived("L", 9)], {"A": "archive", "B": "archive", "L": "archive"}),
+        ([], {"A": "archive", "B": "archive", "L": "archive"}),
+    ):
+        spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.mode("append").parquet(f"{tmp_path}/product_archive.parquet")
+        found = upsert_listing_snapshot_job(spark, str(tmp_path)).collect()
+        assert {r.asin: r.source for r in found} == expected
