@@ -14,7 +14,7 @@ from marketlens.llm.common import saved
 from marketlens.sources.tables import read_table
 
 # A document whose main language has a smaller share of its words has no main language.
-MIN_LANGUAGE_SHARE = 0.4
+MIN_LANGUAGE_SHARE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
