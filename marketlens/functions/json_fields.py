@@ -64,12 +64,12 @@ def parsed_body(body: Column) -> Column:
     first of two elements, and the second must be there too.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
-    return _let(
-        F.try_variant_get(pair, "$", "array<variant>"),
-        lambda parts: F.when(
-            (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == BODY_END), F.get(parts, F.lit(0))
-        ),
-    )
+
+    def first_if_whole(parts: Column) -> Column:
+        end = F.try_variant_get(F.get(parts, F.lit(1)), "$", "string")
+        return F.when((F.size(parts) == 2) & (end == BODY_END), F.get(parts, F.lit(0)))
+
+    return _let(F.try_variant_get(pair, "$", "array<variant>"), first_if_whole)
 
 
 def products_array(parsed: Column) -> Column:

@@ -122,7 +122,8 @@ def search_result_overlap(archive: DataFrame, min_share: float = 0.5) -> DataFra
     candidates, so products that all searches return do not multiply the pairs.
     """
     products = checkpointed(
-        archive.select("country", "search_id", asin_of().alias("asin")).where("asin IS NOT NULL AND search_id IS NOT NULL").distinct()
+        archive.select("country", "search_id", asin_of().alias("asin"))
+        .where("asin IS NOT NULL AND search_id IS NOT NULL").distinct()
     )
     popularity = products.groupBy("country", "asin").agg(F.count("*").alias("searches"))
     search = Window.partitionBy("country", "search_id")
@@ -132,7 +133,7 @@ def search_result_overlap(archive: DataFrame, min_share: float = 0.5) -> DataFra
         .withColumn("place", F.row_number().over(search.orderBy("searches", "asin")))
     )
     needed = F.greatest(F.ceil(F.col("products") * min_share - 1e-9), F.lit(1))
-    rare = ranked.where(F.col("place") <= F.col("products") - needed + 1).select("country", "asin", "search_id", "products")
+    rare = ranked.where(F.col("place") <= F.col("products") - needed + 1)
     other = products.withColumnRenamed("search_id", "other_search_id")
     pairs = rare.join(other, ["country", "asin"]).where("search_id != other_search_id").select(
         "country", "search_id", "other_search_id", "products"

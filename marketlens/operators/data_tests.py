@@ -12,9 +12,13 @@ from marketlens.operators.markets import market_rules
 
 def _failures(model: DataFrame, name: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
     """One row per test; a test's column is true for rows that break it. The model is read once."""
-    counted = model.agg(*[F.count_if(F.coalesce(broken, F.lit(False))).alias(f"t{i}") for i, (_, _, broken) in enumerate(tests)])
+    failures = [F.count_if(F.coalesce(broken, F.lit(False))) for _, _, broken in tests]
+    counted = model.agg(*[n.alias(f"t{i}") for i, n in enumerate(failures)])
     rows = [
-        F.struct(F.lit(name).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), F.col(f"t{i}").alias("failures"))
+        F.struct(
+            F.lit(name).alias("model"), F.lit(column).alias("column_name"),
+            F.lit(test).alias("test"), F.col(f"t{i}").alias("failures"),
+        )
         for i, (column, test, _) in enumerate(tests)
     ]
     return counted.select(F.inline(F.array(*rows)))

@@ -196,6 +196,5 @@ def landing_delay_percentiles(responses: DataFrame, rank_error: float = 0.001) -
     found = landing_delays(responses).groupBy("country", day.alias("day")).agg(
         F.count("*").alias("fetches"), F.percentile_approx("_delay_us", [0.5, 0.95], round(1 / rank_error)).alias("p")
     )
-    return found.select(
-        "country", "day", "fetches", (F.col("p")[0] / 1_000_000).alias("p50_seconds"), (F.col("p")[1] / 1_000_000).alias("p95_seconds")
-    )
+    median, high = (F.col("p")[i] / 1_000_000 for i in (0, 1))
+    return found.select("country", "day", "fetches", median.alias("p50_seconds"), high.alias("p95_seconds"))

@@ -232,12 +232,14 @@ def searches_to_reports(
 
 def both_reports(layers: dict[str, DataFrame]) -> DataFrame:
     """The rows of both reports as (report, label, value)."""
-    ratings, prices = layers["mts_avaliacoes_paises"], layers["mts_menor_preco_iphone"]
-    value = "decimal(38,6)"
-    return ratings.select(
-        F.lit("total_ratings").alias("report"), F.col("country").alias("label"), F.col("total_ratings").cast(value).alias("value")
-    ).unionByName(
-        prices.select(F.lit("min_price").alias("report"), F.col("title_prefix").alias("label"), F.col("min_price").cast(value).alias("value"))
+
+    def rows(view: str, label: str, value: str) -> DataFrame:
+        return layers[view].select(
+            F.lit(value).alias("report"), F.col(label).alias("label"), F.col(value).cast("decimal(38,6)").alias("value")
+        )
+
+    return rows("mts_avaliacoes_paises", "country", "total_ratings").unionByName(
+        rows("mts_menor_preco_iphone", "title_prefix", "min_price")
     )
 
 
