@@ -7,8 +7,9 @@ predicts the class; the shares come from word counts over all documents learned
 A word that never occurred there counts as one more word of its class.
 
 The network is trained in rounds: each task starts from the same weights and goes
-through its part of a slice of the corpus, and the weights are averaged. The counts
-of the commonest words travel with the model; those of other words are joined.
+through its share of the round's documents, and the weights are averaged. Every
+document is in one round. The counts of the commonest words travel with the model;
+those of other words are joined.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ from marketlens.sources.tables import read_table
 OWN_CLASS = 96  # words that are classes of their own, the end of a text included
 ENDINGS = 95  # endings (last two bytes) that make a class; all others share one
 COMMON_WORDS = 100_000  # words whose counts travel with the model
-ROUNDS = 2
-SLICES = 24  # each round trains on one of so many slices of the documents
+ROUNDS = 2  # each trains on its own part of the documents, and together they take every one
 SMOOTHING = 0.1
 CHARS_AT_ONCE = 4 << 20
 END_WORD = b""  # no word is empty
@@ -134,7 +134,7 @@ def fit_vocabulary(counts: DataFrame) -> LanguageModel:
 
 
 def train_network(docs: DataFrame, model: LanguageModel) -> None:
-    """Train the model's network on ``docs`` (doc_id, text), one slice of the documents per round."""
+    """Train the model's network on all ``docs`` (doc_id, text), a part of them in each round."""
     spark = docs.sparkSession
     for turn in range(ROUNDS):
         shared = spark.sparkContext.broadcast((model.vocabulary, model.network))
@@ -154,7 +154,7 @@ def train_network(docs: DataFrame, model: LanguageModel) -> None:
                     ["place", "weight", "seen"],
                 )
 
-        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)) == turn).select("text")
+        part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("text")
         rows = (
             part.mapInArrow(train, "place long, weight double, seen long")
             .groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).collect()

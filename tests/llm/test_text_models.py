@@ -116,3 +116,13 @@ def test_model_scores_are_probabilities_and_beat_word_counts(spark):
         sizes[model.vocabulary.classes[model.vocabulary[word]]] += n + 0.1
     filled = model.class_counts > 0
     assert (sizes[filled] + 0.1) == pytest.approx(10 ** model.class_log_sizes[filled])
+
+
+def test_every_document_teaches_the_network(spark):
+    docs = spark.createDataFrame([(i, "some words to learn from") for i in range(6)], "doc_id long, text string")
+    model = lm.fit_vocabulary(lm.count_words(docs))
+    untrained = model.network
+    for i in range(6):
+        model.network = untrained
+        lm.train_network(docs.where(f"doc_id = {i}"), model)
+        assert not np.array_equal(model.network.flat(), untrained.flat())
