@@ -8,8 +8,8 @@ have it as a neighbour, to each other. (Dong, Charikar and Li, "Efficient k-near
 neighbor graph construction for generic similarity measures", 2011.)
 
 A query walks the graph greedily: it keeps the nearest vectors found so far and looks
-at the neighbours of those, until none of them is new. Graph and walk use vectors
-rounded to eight bits per component; the final distances are exact.
+at the neighbours of those, until none of them is new. Graph and walk measure between
+the vectors as given: in a large group of near copies, rounding would hide who is near.
 
 Equal vectors are one node of the graph. A vector that very many others have as a
 neighbour introduces them in groups of bounded size.
@@ -21,8 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm.common import saved
 from marketlens.llm.groups import by_group
@@ -51,30 +53,14 @@ def _clean(vectors: DataFrame) -> DataFrame:
     return usable.where(F.size("vector") == (length.n if length else 0))
 
 
-def _nodes(members: DataFrame) -> DataFrame:
-    """(id, code, scale): one row per distinct vector, rounded to signed bytes."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = np.array(batch.column(1).to_pylist())
-                scale = np.abs(x).max(axis=1) / 127
-                codes = np.rint(x / scale[:, None]).astype(np.int8)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(scale)],
-                    ["id", "code", "scale"],
-                )
-
-    return members.where("vec_id = node").select("node", "vector").mapInArrow(encode, "id long, code binary, scale double")
-
-
 def _vectors(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    codes = np.frombuffer(b"".join(batch.column("code").to_pylist()), dtype=np.int8)
-    return codes.reshape(batch.num_rows, -1).astype(np.float32) * batch.column("scale").to_numpy().astype(np.float32)[:, None]
+    return np.asarray(pc.list_flatten(batch.column("vector")), dtype=float).reshape(batch.num_rows, -1)
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Squared distances of all rows of x to all rows of y."""
+    # Seen from one of them, vectors close together are short, so their small distances stay exact.
+    x, y = x - y[0], y - y[0]
     return np.maximum((x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1) - 2 * (x @ y.T), 0)
 
 
@@ -105,7 +91,7 @@ def _first_edges(nodes: DataFrame, turn: int) -> DataFrame:
                 cell = np.zeros(len(order), dtype=np.int64)
                 for column in order.T:
                     cell = cell * PIVOTS + column
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], ["id", "code", "scale", "cell"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], ["id", "vector", "cell"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +106,7 @@ def _first_edges(nodes: DataFrame, turn: int) -> DataFrame:
                     near = np.argpartition(d, kept - 1, axis=1)[:, :kept]
                     yield _edge_batch(np.repeat(block, kept), block[near].ravel(), np.take_along_axis(d, near, 1).ravel())
 
-    placed = nodes.mapInArrow(place, "id long, code binary, scale double, cell long")
+    placed = nodes.mapInArrow(place, StructType([*nodes.schema, StructField("cell", LongType())]))
     return placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").mapInArrow(link, EDGES)
 
 
@@ -155,13 +141,13 @@ def _descend(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("d")).cast("float").alias("farthest")
     )
     guests = nodes.join(limits.withColumnRenamed("src", "id"), "id").withColumnRenamed("id", "member")
-    circles = known.unionByName(knowing).distinct().join(guests, "member").select("circle", "member", "code", "scale", "farthest")
+    circles = known.unionByName(knowing).distinct().join(guests, "member").select("circle", "member", "vector", "farthest")
     new = circles.repartition("circle").sortWithinPartitions("circle").mapInArrow(by_group("circle", _introduce), EDGES)
     return saved(_nearest(edges.unionByName(new), DEGREE))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """(src, dst, d): up to DEGREE near neighbours of each of the ``nodes`` (id, code, scale)."""
+    """(src, dst, d): up to DEGREE near neighbours of each of the ``nodes`` (id, vector)."""
     edges = _first_edges(nodes, 0)
     for turn in range(1, STARTS):
         edges = edges.unionByName(_first_edges(nodes, turn))
@@ -191,9 +177,9 @@ def walk_graph(nodes: DataFrame, edges: DataFrame, queries: DataFrame) -> DataFr
         reached = (
             ahead.join(links, "dst").select("src", F.col("next").alias("dst")).where("src != dst").distinct()
             .join(beam, ["src", "dst"], "left_anti")
-            .join(nodes.withColumnRenamed("id", "dst"), "dst").select("src", "dst", "code", "scale")
+            .join(nodes.withColumnRenamed("id", "dst"), "dst").select("src", "dst", "vector")
         )
-        rows = reached.unionByName(own.select("src", F.lit(None).cast("long").alias("dst"), "code", "scale"))
+        rows = reached.unionByName(own.select("src", F.lit(None).cast("long").alias("dst"), "vector"))
         new = rows.repartition("src").sortWithinPartitions("src", "dst").mapInArrow(by_group("src", _measure), EDGES)
         beam = saved(
             beam.withColumn("seen", F.lit(True)).unionByName(new.withColumn("seen", F.lit(False)))
@@ -219,7 +205,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
         clean.withColumn("place", F.row_number().over(copies)).where(F.col("place") <= k + 1)
         .withColumn("node", F.min("vec_id").over(Window.partitionBy("vector"))).drop("place")
     )
-    nodes = saved(_nodes(members))
+    # One per distinct vector, in the type given, which takes less room.
+    given = vectors.schema["embedding"].dataType
+    nodes = saved(members.where("vec_id = node").select(F.col("node").alias("id"), F.col("vector").cast(given)))
     asked = saved(
         clean.where(is_query).join(members.where("vec_id = node").select("node", "vector"), "vector")
         .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("node").alias("src"))

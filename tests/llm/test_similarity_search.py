@@ -93,6 +93,20 @@ def test_neighbours_match_brute_force(spark):
     assert [i for i, _ in found[0]] == list(range(500, 510))
 
 
+def test_neighbours_within_a_large_group_of_near_copies(spark):
+    chance = np.random.default_rng(7)
+    centre = chance.normal(size=64)
+    vectors = (centre / np.linalg.norm(centre) + chance.normal(size=(4000, 64)) * 1e-4).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 40 == 0).collect()
+    hits = 0
+    for query in range(0, 4000, 40):
+        distances = ((vectors.astype(float) - vectors[query]) ** 2).sum(axis=1)
+        nearest = set(np.argsort(distances)[1:11].tolist())
+        hits += len(nearest & {r.vec_id for r in found if r.query_id == query})
+    assert hits >= 0.9 * 1000
+
+
 def test_few_vectors_give_all_others(spark):
     df = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<double>")
     rows = neighbours.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
