@@ -98,3 +98,20 @@ def test_licence_search_matches_every_window():
 def test_licence_of_a_document(spark):
     docs = spark.createDataFrame([(1, "Intro. Released under the MIT Licence. End"), (2, re.sub("x", "y", "no notice"))], "doc_id long, text string")
     assert {r.doc_id: r.license for r in licenses.scan_licenses(docs).collect()} == {1: "MIT", 2: None}
+
+
+def test_standard_licence_texts_go_by_their_own_names():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.THRESHOLD)
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+        "any later version."
+    )
+    texts = {
+        "GPL-2.0": header.format("General", "2"), "GPL-3.0": header.format("General", "3"),
+        "LGPL-2.1": header.format("Lesser General", "2.1"), "LGPL-3.0": header.format("Lesser General", "3"),
+        "AGPL-3.0": header.format("Affero General", "3"),
+        "BSD-2-Clause": licenses._BSD_START + licenses._BSD_END,
+        "BSD-3-Clause": licenses._BSD_START + licenses._BSD_NAMES.replace("copyright holder", "University") + licenses._BSD_END,
+    }
+    assert {name: [m[0] for m in index.find("Some words. " + text)] for name, text in texts.items()} == {n: [n] for n in texts}
