@@ -3,8 +3,9 @@
 A record is framed as training readers expect it: the payload's length (8 bytes), a
 masked checksum of the length (4), the payload, and a masked checksum of the payload
 (4), all little-endian. The checksum is CRC-32C, masked by a rotation and a constant
-because checksums of data that hold checksums are weak. A payload is a document's
-token ids as unsigned 32-bit integers, the end id last.
+because checksums of data that hold checksums are weak. A payload is a document's token
+ids, the end id last, each as an unsigned integer of 2 bytes if the vocabulary is small
+enough, else of 4.
 
 The documents are sorted by id over all files. The index, a Parquet table beside
 them, tells each document's file and offset, so that any part of the corpus can be
@@ -34,13 +35,16 @@ from marketlens.sources.tables import job_dir, read_table
 
 END_ID = 0
 HEAD, TAIL = 12, 4
-INDEX_SCHEMA = "doc_id long, file string, offset long, ids_before long, n_ids long"
+INDEX_SCHEMA = "doc_id long, file string, offset long, ids_before long, n_ids long, id_bytes int"
 BYTES_PER_FILE = 1 << 27
 READ_AT_ONCE = 1 << 24
-# Known pieces of text that a task keeps, and the longest of them.
+# Pieces of text whose ids a task remembers, and the longest of them.
 KNOWN_PIECES, PIECE_CHARS = 1 << 18, 40
-# A single space between visible characters always starts a new pre-token.
-BETWEEN_WORDS = re.compile("(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
+# Where a new pre-token surely starts: at a single space between visible characters, and
+# at an ASCII character after a letter. Letters are those up to U+024F.
+SPACE_BETWEEN = re.compile("(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+AFTER_LETTER = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ])([!-@[-`{-~\n])")
 
 
 def default_tokenizer() -> str:
@@ -58,34 +62,38 @@ def _apply(tables: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=64)
 def _append_zeros(level: int) -> np.ndarray:
-    """Tables that move a checksum over 4 * 2**level zero bytes, one table per byte of the checksum."""
+    """Tables that move a checksum over 2 * 2**level zero bytes, one table per byte of the checksum."""
     if level:
         half = _append_zeros(level - 1)
         return np.stack([_apply(half, t) for t in half])
     tables = np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]
-    for _ in range(32):
+    for _ in range(16):
         tables = (tables >> np.uint32(1)) ^ np.where(tables & 1, np.uint32(0x82F63B78), np.uint32(0))
     return tables
 
 
-def masked_checksums(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of consecutive payloads: ``counts`` of the 32-bit ``words`` each.
+def masked_checksums(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Masked CRC-32C of consecutive payloads in ``data``, each of an even number of bytes.
 
-    Neighbouring words are joined in pairs, then pairs of pairs, for all payloads together.
+    Neighbouring pairs of bytes are joined, then pairs of those, for all payloads together.
     """
-    values, left = words.astype(np.uint32), counts.astype(np.int64)
-    starts = (np.cumsum(left) - left)[left > 0]
-    values[starts] ^= np.uint32(0xFFFFFFFF)
-    level = 0
+    left = np.asarray(sizes, dtype=np.int64) // 2
+    values = np.frombuffer(data, "<u2").astype(np.uint32)
+    starts = np.cumsum(left) - left
+    # A checksum starts with 32 bits set, which meet the first 4 bytes.
+    values[starts[left > 0]] ^= np.uint32(0xFFFF)
+    values[starts[left > 1] + 1] ^= np.uint32(0xFFFF)
+    short = np.where(left == 1, np.uint32(0xFFFF), np.uint32(0))
+    filled, level = left > 0, 0
     while len(left) and left.max() > 1:
-        odd = left % 2  # A zero word before a payload changes nothing.
+        odd = left % 2  # Zeros before a payload change nothing.
         padded = np.zeros(int((left + odd).sum()), np.uint32)
         padded[np.arange(len(values)) + np.repeat(np.cumsum(odd), left)] = values
         values = _apply(_append_zeros(level), padded[::2]) ^ padded[1::2]
         left = (left + odd) // 2
         level += 1
     crc = np.zeros(len(left), np.uint32)
-    crc[left > 0] = ~_apply(_append_zeros(0), values)
+    crc[filled] = ~(_apply(_append_zeros(0), values) ^ short[filled])
     return ((crc >> np.uint32(15)) | (crc << np.uint32(17))) + np.uint32(0xA282EAD8)
 
 
@@ -100,23 +108,44 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # Their strings in a text are ordinary text.
+        self.id_type = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [BETWEEN_WORDS.sub("\0 ", text).split("\0") if "\0" not in text else [text] for text in texts]
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.id_type, ids).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Make the ids of all ``pieces`` known; those not used for long are forgotten."""
         if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
-        found = self.known
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
+            self.known, self.older = {}, self.known
+        missing = pieces.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        new = missing - again
+        # A plain word is one pre-token, so merging alone does.
+        merge = self.tokenizer.model.tokenize
+        words = set(filter(PLAIN_WORD.fullmatch, new))
+        self.known.update((word, self.packed([t.id for t in merge(word.replace(" ", self.space))])) for word in words)
+        others = list(new - words)
+        for i in range(0, len(others), 4096):
+            part = others[i : i + 4096]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            found.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(part, encoded))
-        ids = [b"".join([found[piece] for piece in pieces]) for pieces in cut]
-        for piece in new:
+            self.known.update((piece, self.packed(e.ids)) for piece, e in zip(part, encoded))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, packed one after another."""
+        cut = [
+            [text] if "\0" in text else AFTER_LETTER.sub("\\1\0\\2", SPACE_BETWEEN.sub("\0 ", text)).split("\0")
+            for text in texts
+        ]
+        pieces = {piece for text in cut for piece in text}
+        self._learn(pieces)
+        ids = [b"".join([self.known[piece] for piece in text]) for text in cut]
+        for piece in pieces:
             if len(piece) > PIECE_CHARS:
-                del found[piece]
+                del self.known[piece]
         return ids
 
 
@@ -128,33 +157,24 @@ def _encoder(path: str) -> PieceEncoder:
 # -- files ---------------------------------------------------------------------------
 def framed(payloads: list[bytes]) -> tuple[bytes, np.ndarray]:
     """Records of ``payloads`` one after another, and each record's size."""
-    sizes = np.array([len(p) for p in payloads], dtype=np.int64)
-    lengths = sizes.astype("<u8").view("<u4")
-    heads = masked_checksums(lengths, np.full(len(sizes), 2))
-    tails = masked_checksums(np.frombuffer(b"".join(payloads), "<u4"), sizes // 4)
+    sizes = np.array([len(p) for p in payloads], dtype="<i8")
+    lengths = sizes.tobytes()
+    heads = masked_checksums(lengths, np.full(len(sizes), 8)).astype("<u4").tobytes()
+    tails = masked_checksums(b"".join(payloads), sizes).astype("<u4").tobytes()
     parts = []
     for i, payload in enumerate(payloads):
-        parts += [lengths[2 * i : 2 * i + 2].tobytes(), heads[i].tobytes(), payload, tails[i].tobytes()]
+        parts += [lengths[8 * i : 8 * i + 8], heads[4 * i : 4 * i + 4], payload, tails[4 * i : 4 * i + 4]]
     return b"".join(parts), sizes + HEAD + TAIL
 
 
 def unframed(data: bytes) -> list[bytes]:
     """The payloads of consecutive records; an error if a length or checksum doesn't fit."""
-    payloads, heads, tails, at = [], [], [], 0
-    while at < len(data):
-        size = int.from_bytes(data[at : at + 8], "little")
-        heads.append(data[at : at + HEAD])
+    payloads, at, size = [], 0, 0
+    while 0 <= size and at < len(data):
+        size = int.from_bytes(data[at : at + 8], "little", signed=True)
         payloads.append(data[at + HEAD : at + HEAD + size])
-        tails.append(data[at + HEAD + size : at + HEAD + size + TAIL])
         at += HEAD + size + TAIL
-    head = np.frombuffer(b"".join(heads), "<u4").reshape(-1, 3)
-    sizes = np.array([len(p) for p in payloads], dtype=np.int64)
-    whole = at == len(data) and np.array_equal(
-        masked_checksums(head[:, :2].reshape(-1), np.full(len(sizes), 2)), head[:, 2]
-    )
-    if not whole or not np.array_equal(
-        masked_checksums(np.frombuffer(b"".join(payloads), "<u4"), sizes // 4), np.frombuffer(b"".join(tails), "<u4")
-    ):
+    if at != len(data) or sum(map(len, payloads)) % 2 or framed(payloads)[0] != data:
         raise ValueError("damaged record: length or checksum does not fit")
     return payloads
 
@@ -172,8 +192,6 @@ def _text_groups(ids: list, texts: list) -> Iterator[tuple[list, list[str]]]:
 
 
 def _writer(folder: str, tokenizer: str, end_id: int):
-    end = array("I", [end_id]).tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.records"
         out, offset, before = None, 0, 0
@@ -182,16 +200,18 @@ def _writer(folder: str, tokenizer: str, end_id: int):
                 if out is None:
                     system, path = fs.FileSystem.from_uri(folder)
                     out = system.open_output_stream(f"{path}/{name}")
-                data, sizes = framed([ids + end for ids in _encoder(tokenizer).encode(texts)])
+                encoder = _encoder(tokenizer)
+                end = encoder.packed([end_id])
+                data, sizes = framed([ids + end for ids in encoder.encode(texts)])
                 out.write(data)
-                n_ids = (sizes - HEAD - TAIL) // 4
+                n_ids = (sizes - HEAD - TAIL) // len(end)
                 offsets = offset + np.cumsum(sizes) - sizes
                 ids_before = before + np.cumsum(n_ids) - n_ids
                 offset, before = offset + len(data), before + int(n_ids.sum())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array([name] * len(texts)),
-                     pa.array(offsets), pa.array(ids_before), pa.array(n_ids)],
-                    ["doc_id", "file", "offset", "ids_before", "n_ids"],
+                     pa.array(offsets), pa.array(ids_before), pa.array(n_ids), pa.array([len(end)] * len(texts), pa.int32())],
+                    ["doc_id", "file", "offset", "ids_before", "n_ids", "id_bytes"],
                 )
         if out is not None:
             out.close()
@@ -222,7 +242,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = EN
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index of the records under ``folder``: doc_id, file, offset, ids_before (in the same file), n_ids."""
+    """The index of the records under ``folder``: doc_id, file, offset, ids_before (in the same file), n_ids, id_bytes."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
@@ -241,6 +261,8 @@ def _stretches(files: list[str], offsets: np.ndarray, sizes: np.ndarray) -> Iter
 def read_records(index: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
     """``index`` with the column ``ids`` read from its records: all rows of an index, some, or in another order.
 
+    ``ids`` are little-endian unsigned 32-bit integers.
+
     Each partition of ``index`` reads its own records, neighbours in one go; ``tasks``
     deals the rows anew, in order of the files. Lengths and checksums are verified.
     """
@@ -249,14 +271,16 @@ def read_records(index: DataFrame, folder: str, tasks: int | None = None) -> Dat
         system, path = fs.FileSystem.from_uri(folder)
         for batch in batches:
             files, offsets = batch.column("file").to_pylist(), batch.column("offset").to_numpy()
-            sizes = batch.column("n_ids").to_numpy() * 4 + HEAD + TAIL
+            id_bytes = batch.column("id_bytes").to_pylist()
+            sizes = batch.column("n_ids").to_numpy() * np.array(id_bytes) + HEAD + TAIL
             for rows in _stretches(files, offsets, sizes):
                 first, last = rows.start, rows.stop - 1
                 with system.open_input_file(f"{path}/{files[first]}") as records:
                     data = records.read_at(int(offsets[last] + sizes[last] - offsets[first]), int(offsets[first]))
+                ids = [np.frombuffer(p, f"<u{n}").astype("<u4").tobytes() for p, n in zip(unframed(data), id_bytes[rows])]
                 part = batch.slice(first, rows.stop - first)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(unframed(data), pa.binary())], [*part.schema.names, "ids"]
+                    [*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, "ids"]
                 )
 
     if tasks is not None:
