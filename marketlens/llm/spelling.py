@@ -25,7 +25,8 @@ MIN_CHARS, MIN_COUNT = 6, 5
 RATIO = 5
 SYMBOLS = "01234567"
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
-WORDS_AT_ONCE = 1 << 17
+# What a task holds at a time.
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 16, 1 << 9
 
 
 def _counter(min_chars: int):
@@ -36,12 +37,13 @@ def _counter(min_chars: int):
 
         counts: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                # Lower-casing bytes changes only A-Z.
-                counts.update(WORD.findall(text.encode().lower().decode()))
-                if len(counts) > WORDS_AT_ONCE:
-                    yield rows()
-                    counts.clear()
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                for text in batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist():
+                    # Lower-casing bytes changes only A-Z.
+                    counts.update(WORD.findall(text.encode().lower().decode()))
+                    if len(counts) > WORDS_AT_ONCE:
+                        yield rows()
+                        counts.clear()
         yield rows()
 
     return count
