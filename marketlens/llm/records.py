@@ -37,14 +37,14 @@ END_ID = 0
 HEAD, TAIL = 12, 4
 INDEX_SCHEMA = "doc_id long, file string, offset long, ids_before long, n_ids long, id_bytes int"
 BYTES_PER_FILE = 1 << 27
-READ_AT_ONCE = 1 << 24
-# Pieces of text whose ids a task remembers, and the longest of them.
-KNOWN_PIECES, PIECE_CHARS = 1 << 18, 40
-# Where a new pre-token surely starts: at a single space between visible characters, and
+BYTES_AT_ONCE = 1 << 22  # Read from a file at a time.
+# What a task encodes at a time, and how many pieces of text it remembers the ids of.
+CHARS_AT_ONCE, KNOWN_PIECES, PIECE_CHARS = 1 << 20, 1 << 18, 40
+# Where a new pre-token surely starts: at a space that does not lie inside white space, and
 # at an ASCII character after a letter. Letters are those up to U+024F.
-SPACE_BETWEEN = re.compile("(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
-PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+INNER_SPACE = re.compile(r" (?<=\s )\s")
 AFTER_LETTER = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ])([!-@[-`{-~\n])")
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 
 
 def default_tokenizer() -> str:
@@ -116,34 +116,38 @@ class PieceEncoder:
     def packed(self, ids: list[int]) -> bytes:
         return array(self.id_type, ids).tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Make the ids of all ``pieces`` known; those not used for long are forgotten."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known, self.older = {}, self.known
-        missing = pieces.difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in again)
-        new = missing - again
+    def _merged(self, pieces: set[str]) -> None:
+        """Add the ids of ``pieces``."""
         # A plain word is one pre-token, so merging alone does.
         merge = self.tokenizer.model.tokenize
-        words = set(filter(PLAIN_WORD.fullmatch, new))
+        words = set(filter(PLAIN_WORD.fullmatch, pieces))
         self.known.update((word, self.packed([t.id for t in merge(word.replace(" ", self.space))])) for word in words)
-        others = list(new - words)
-        for i in range(0, len(others), 4096):
-            part = others[i : i + 4096]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((piece, self.packed(e.ids)) for piece, e in zip(part, encoded))
+        others = list(pieces - words)
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((piece, self.packed(e.ids)) for piece, e in zip(others, encoded))
+
+    def _learn(self, pieces: set[str]) -> set[str]:
+        """Add the ids of those ``pieces`` that are not known, from the ids of their words and marks; return what was added."""
+        missing = pieces.difference(self.known)
+        parts = {
+            piece: [piece] if "\0" in piece else AFTER_LETTER.sub("\\1\0\\2", piece).split("\0")
+            for piece in missing if piece not in self.older
+        }
+        small = {part for own in parts.values() for part in own}.difference(self.known)
+        again = small.union(missing).intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in again)
+        self._merged(small - again)
+        self.known.update((piece, b"".join([self.known[part] for part in own])) for piece, own in parts.items())
+        return small | missing
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed one after another."""
-        cut = [
-            [text] if "\0" in text else AFTER_LETTER.sub("\\1\0\\2", SPACE_BETWEEN.sub("\0 ", text)).split("\0")
-            for text in texts
-        ]
-        pieces = {piece for text in cut for piece in text}
-        self._learn(pieces)
+        if len(self.known) > KNOWN_PIECES:  # Pieces not used for long are forgotten.
+            self.known, self.older = {}, self.known
+        cut = [[text] if "\0" in text or INNER_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
+        added = self._learn({piece for text in cut for piece in text})
         ids = [b"".join([self.known[piece] for piece in text]) for text in cut]
-        for piece in pieces:
+        for piece in added:
             if len(piece) > PIECE_CHARS:
                 del self.known[piece]
         return ids
@@ -179,16 +183,15 @@ def unframed(data: bytes) -> list[bytes]:
     return payloads
 
 
-def _text_groups(ids: list, texts: list) -> Iterator[tuple[list, list[str]]]:
-    """Documents in groups of about READ_AT_ONCE characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= READ_AT_ONCE:
-            yield ids[start : i + 1], texts[start : i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield ids[start:], texts[start:]
+def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Documents in groups of about CHARS_AT_ONCE characters."""
+    start, texts, size = 0, [], 0
+    for i, text in enumerate(batch.column("text")):
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= CHARS_AT_ONCE or i == batch.num_rows - 1:
+            yield batch.column("doc_id").slice(start, len(texts)), texts
+            start, texts, size = i + 1, [], 0
 
 
 def _writer(folder: str, tokenizer: str, end_id: int):
@@ -196,7 +199,7 @@ def _writer(folder: str, tokenizer: str, end_id: int):
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.records"
         out, offset, before = None, 0, 0
         for batch in batches:
-            for doc_ids, texts in _text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in _text_groups(batch):
                 if out is None:
                     system, path = fs.FileSystem.from_uri(folder)
                     out = system.open_output_stream(f"{path}/{name}")
@@ -209,7 +212,7 @@ def _writer(folder: str, tokenizer: str, end_id: int):
                 ids_before = before + np.cumsum(n_ids) - n_ids
                 offset, before = offset + len(data), before + int(n_ids.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array([name] * len(texts)),
+                    [doc_ids, pa.array([name] * len(texts)),
                      pa.array(offsets), pa.array(ids_before), pa.array(n_ids), pa.array([len(end)] * len(texts), pa.int32())],
                     ["doc_id", "file", "offset", "ids_before", "n_ids", "id_bytes"],
                 )
@@ -252,7 +255,7 @@ def _stretches(files: list[str], offsets: np.ndarray, sizes: np.ndarray) -> Iter
     for i in range(1, len(files) + 1):
         if (
             i == len(files) or files[i] != files[start] or offsets[i] != offsets[i - 1] + sizes[i - 1]
-            or offsets[i] - offsets[start] >= READ_AT_ONCE
+            or offsets[i] - offsets[start] >= BYTES_AT_ONCE
         ):
             yield slice(start, i)
             start = i
