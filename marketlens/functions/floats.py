@@ -18,16 +18,18 @@ from marketlens.schema import MONEY
 _WIDE = "decimal(38,12)"
 
 
-def _shortest(exact: Column, value: Column, places: range) -> Column:
-    rounded = [F.round(exact, n) for n in places]
-    return F.coalesce(*[F.when(r.cast("float") == value, r) for r in rounded], exact)
+def _first_equal(candidates: list[Column], value: Column, exact: Column) -> Column:
+    return F.coalesce(*[F.when(c.cast("float") == value, c) for c in candidates], exact)
 
 
 def float_to_decimal(value: Column, type_: str = MONEY) -> Column:
     exact = value.cast("double").try_cast(_WIDE)
+    # Numerals of up to 6 digits all have floats of their own, and 9 digits tell all floats apart.
+    large = [F.format_string(f"%.{n}e", value.cast("double")).try_cast(_WIDE) for n in (5, 6, 7, 8)]
+    common = [F.round(exact, n) for n in range(0, 11)]
     # Below 2^24 every whole number has a float of its own, so only larger ones can be shortened to tens and more.
-    return F.when(F.abs(value) >= 1 << 24, _shortest(exact, value, range(-13, 1))).otherwise(
-        _shortest(exact, value, range(0, 11))
+    return F.when(F.abs(value) >= 1 << 24, _first_equal(large, value, exact)).otherwise(
+        _first_equal(common, value, exact)
     ).try_cast(type_)
 
 

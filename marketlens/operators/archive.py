@@ -27,6 +27,15 @@ def archive_dedup(archive: DataFrame) -> DataFrame:
     return archive.groupBy(*ARCHIVE_DOC_KEY).agg(first).select(*ARCHIVE_DOC_KEY, "f.loaded_at", "f.doc")
 
 
+def first_loads(archive: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The rows that :func:`archive_dedup` keeps, with the parsed ``fields`` of their documents as ``_fields``.
+
+    Documents are parsed first, so that the shuffle moves only those fields.
+    """
+    parsed = archive.select(*ARCHIVE_DOC_KEY, F.struct("loaded_at", product_fields(F.col("doc"), fields).alias("_fields")).alias("load"))
+    return parsed.groupBy(*ARCHIVE_DOC_KEY).agg(F.min("load").alias("load")).select(*ARCHIVE_DOC_KEY, "load.*")
+
+
 def archive_load_counts(archive: DataFrame) -> DataFrame:
     return archive.groupBy("run_id", "country").agg(
         F.count(F.lit(1)).alias("documents"),

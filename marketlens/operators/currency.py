@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import title_prefix
@@ -35,6 +35,26 @@ def dollar_prices(listings: DataFrame, rates: DataFrame) -> DataFrame:
     return dated.join(found, ["currency", "listed"], "left").withColumn("usd", usd).drop("listed", "usd_per_unit")
 
 
+def units_sold(sales_volume: Column) -> Column:
+    """The number that a sales text starts counting with: '2K+ bought in past month' is 2000, 'Mais de 3 mil compras' 3000."""
+    number = r"(?i)([0-9]+)(k|[\s\p{Z}]+mil(?![\p{L}\p{M}\p{N}_]))?"
+    thousand = F.when(F.regexp_extract(sales_volume, number, 2) == "", 1).otherwise(1000)
+    return F.regexp_extract(sales_volume, number, 1).try_cast("long") * thousand
+
+
+def sales_estimate_by_market(priced: DataFrame) -> DataFrame:
+    """Units sold and revenue in dollars per market, over listings whose sales text holds a number.
+
+    ``priced`` comes from :func:`dollar_prices` and has sales_volume. The revenue leaves out prices
+    that are missing or can't be converted, and is null if none is left.
+    """
+    counted = priced.withColumn("units", units_sold(F.col("sales_volume"))).where("units IS NOT NULL")
+    return counted.groupBy("country").agg(
+        F.count("*").alias("products"), F.sum("units").alias("units"),
+        F.sum(F.when(F.col("price") > 0, F.col("units") * F.col("usd"))).alias("revenue_usd"),
+    )
+
+
 def min_dollar_price_by_title_prefix(priced: DataFrame, length: int = 15) -> DataFrame:
     return priced.groupBy(title_prefix(F.col("product_title"), length).alias("title_prefix")).agg(
         F.min(F.when(F.col("price") > 0, F.col("usd"))).alias("min_price_usd")

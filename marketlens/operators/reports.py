@@ -169,3 +169,19 @@ def ratings_rank_per_country(staged: DataFrame) -> DataFrame:
     return per_product.join(ranked, ["country", "num_ratings"]).select(
         "country", "product_id", "num_ratings", "rank"
     )
+
+
+def warehouse_totals(enriched: DataFrame) -> DataFrame:
+    """Listings, products and ratings at every level of market, currency and star rating.
+
+    ``by_country``, ``by_currency`` and ``by_stars`` say which columns a row's level groups by;
+    where one doesn't, that column is null. Listings are first counted per product, so that
+    only those counts are multiplied by the eight levels.
+    """
+    levels = ("country", "currency", "star_rating")
+    products = enriched.groupBy(*levels, "product_id").agg(F.count("*").alias("n"), F.sum("num_ratings").alias("ratings"))
+    flags = ("by_country", "by_currency", "by_stars")
+    return products.cube(*levels).agg(
+        *[(F.grouping(level) == 0).alias(flag) for level, flag in zip(levels, flags)],
+        F.sum("n").alias("listings"), F.count_distinct("product_id").alias("products"), F.sum("ratings").alias("total_ratings"),
+    ).select(*flags, *levels, "listings", "products", "total_ratings")

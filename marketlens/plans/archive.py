@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import archive as archive_ops
-from marketlens.operators import currency, history
+from marketlens.operators import currency, history, listing_runs, price_levels
 from marketlens.operators import pages as page_ops
 from marketlens.operators.markets import attach_market
 from marketlens.operators.raw_products import money_columns, parsed_distinct_rows
@@ -118,6 +118,35 @@ def price_by_model_in_one_currency_job(spark: SparkSession, tables_dir: str) ->
     return currency.min_dollar_price_by_title_prefix(priced)
 
 
+def sales_estimate_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold in a month and their dollar value per market, from the products' sales texts."""
+    t = Inputs(spark, tables_dir)
+    latest = history.latest_priced_listings(t.product_archive, t.markets, extra=("sales_volume",))
+    return currency.sales_estimate_by_market(currency.dollar_prices(latest, t.exchange_rates))
+
+
+def monthly_price_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each market's price level moved from month to month."""
+    t = Inputs(spark, tables_dir)
+    return price_levels.monthly_price_change(checkpointed(price_levels.priced_observations(t.product_archive, t.markets)))
+
+
+def price_trend_per_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each product's price rises or falls in a market."""
+    t = Inputs(spark, tables_dir)
+    return price_levels.price_trend_per_product(checkpointed(price_levels.priced_observations(t.product_archive, t.markets)))
+
+
+def listing_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product was listed in a search."""
+    return listing_runs.listing_periods(Inputs(spark, tables_dir).product_archive)
+
+
+def result_order_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each search's result order stayed the same from run to run."""
+    return listing_runs.result_order_change(Inputs(spark, tables_dir).product_archive)
+
+
 def compacted_archive(archive: VersionedTable) -> DataFrame:
     """Rewrite an archive of many small appended batches into one folder and read it back.
 

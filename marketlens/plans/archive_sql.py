@@ -5,6 +5,7 @@ from marketlens.plans.sql_rules import (
     OBSERVATIONS,
     field,
     money,
+    money_with_option,
     unnested,
     utc_day,
 )
@@ -66,3 +67,40 @@ SELECT COALESCE(u.asin, b.asin) AS asin, COALESCE(u.country, b.country) AS count
   CASE WHEN b.asin IS NULL OR u.observed_at > b.observed_at THEN u.price ELSE b.price END AS price,
   CASE WHEN b.asin IS NULL OR u.observed_at > b.observed_at THEN u.source ELSE b.source END AS source
 FROM b FULL OUTER JOIN u ON b.asin = u.asin AND b.country = u.country"""
+
+_PRICED = f"""SELECT asin, country, loaded_at, price FROM (
+  SELECT {field('asin')} AS asin, country, loaded_at, {money_with_option(field('product_price'))} AS price
+  FROM ({DEDUPLICATED_ARCHIVE_SQL}) JOIN markets USING (country)) WHERE asin IS NOT NULL AND price > 0"""
+
+MONTHLY_PRICE_CHANGES_SQL = f"""WITH p AS (
+  SELECT country, asin, CAST(date_trunc('month', {utc_day('loaded_at')}) AS DATE) AS month, avg(CAST(price AS DOUBLE)) AS price
+  FROM ({_PRICED}) GROUP BY ALL),
+m AS (SELECT country, month, (SELECT max(e.month) FROM p e WHERE e.country = p.country AND e.month < p.month) AS previous_month
+      FROM p GROUP BY country, month)
+SELECT m.country, m.month, m.previous_month, count(*) AS products, exp(avg(ln(p.price / q.price))) AS price_change
+FROM m JOIN p USING (country, month)
+JOIN p q ON q.country = m.country AND q.month = m.previous_month AND q.asin = p.asin GROUP BY 1, 2, 3"""
+
+# Both sums are taken over distances from the product's means.
+PRICE_TRENDS_SQL = f"""WITH o AS (
+  SELECT asin, country, CAST(price AS DOUBLE) AS price, epoch_us(loaded_at) AS us,
+    min(epoch_us(loaded_at)) OVER (PARTITION BY asin, country) AS first_us FROM ({_PRICED})),
+d AS (SELECT asin, country, price - avg(price) OVER w AS p, (us - first_us) / 86400e6 - avg((us - first_us) / 86400e6) OVER w AS t
+      FROM o WINDOW w AS (PARTITION BY asin, country))
+SELECT asin, country, count(*) AS observations, sum(p * t) / sum(t * t) AS change_per_day
+FROM d GROUP BY 1, 2 HAVING min(t) < max(t)"""
+
+LISTING_PERIODS_SQL = f"""WITH a AS (
+  SELECT search_id, country, run_id, page, loaded_at, {field('asin')} AS asin FROM ({DEDUPLICATED_ARCHIVE_SQL})),
+r AS (SELECT search_id, country, run_id, row_number() OVER (PARTITION BY search_id, country ORDER BY min(loaded_at), run_id) AS n,
+        min(loaded_at) AS t FROM a GROUP BY search_id, country, run_id),
+l AS (SELECT search_id, country, asin, n, t, min(page) AS page, lead(n) OVER (PARTITION BY search_id, country, asin ORDER BY n) AS next
+      FROM a JOIN r USING (search_id, country, run_id) WHERE asin IS NOT NULL GROUP BY search_id, country, asin, n, t),
+p AS (SELECT DISTINCT search_id, country, page, n FROM a JOIN r USING (search_id, country, run_id)),
+e AS (SELECT *, EXISTS (SELECT 1 FROM p WHERE p.search_id = l.search_id AND p.country = l.country AND p.page = l.page
+                          AND p.n > l.n AND p.n < COALESCE(l.next, 1000000000)) AS missed FROM l),
+g AS (SELECT *, 1 + COALESCE(sum(CAST(missed AS INTEGER)) OVER (PARTITION BY search_id, country, asin ORDER BY n
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS period FROM e)
+SELECT search_id, country, asin, CAST(period AS INTEGER) AS period, min(t) AS listed_from, max(t) AS listed_until,
+  count(*) AS runs, bool_or(missed) AS ended
+FROM g GROUP BY search_id, country, asin, period"""

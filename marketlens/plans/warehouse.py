@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import models, reports
+from marketlens.operators import models, price_levels, reports, title_search
 from marketlens.operators.data_tests import model_failures
 from marketlens.plans.common import Inputs, output_table
 from marketlens.sources.tables import job_dir
@@ -161,3 +161,19 @@ def model_data_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows of the model views break each data test."""
     t = Inputs(spark, tables_dir)
     return model_failures(model_layers(spark, t.warehouse_listings, t.markets), t.markets)
+
+
+def warehouse_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of the enriched listings at every level of market, currency and star rating."""
+    return reports.warehouse_totals(_enriched(Inputs(spark, tables_dir)))
+
+
+def suspicious_prices_job(spark: SparkSession, tables_dir: str, limit: float = 5) -> DataFrame:
+    """Listings whose price is far from what their model usually costs in the market."""
+    return price_levels.suspicious_prices(_enriched(Inputs(spark, tables_dir)), limit)
+
+
+def search_term_best_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten warehouse titles that match each saved search term best."""
+    t = Inputs(spark, tables_dir)
+    return title_search.search_term_titles(t.searches, t.warehouse_listings)

@@ -89,3 +89,14 @@ VIEW_ROW_COUNTS_SQL = f"""SELECT 'stg_produtos' AS view_name, count(*) AS rows F
 UNION ALL SELECT 'int_produtos', count(*) FROM warehouse_listings
 UNION ALL SELECT 'mts_avaliacoes_paises', count(DISTINCT country) FROM warehouse_listings
 UNION ALL SELECT 'mts_menor_preco_iphone', count(*) FROM ({MIN_PRICE_BY_TITLE_PREFIX_SQL})"""
+
+TOTALS_AT_ALL_LEVELS_SQL = f"""SELECT grouping(country) = 0 AS by_country, grouping(currency) = 0 AS by_currency,
+  grouping(star_rating) = 0 AS by_stars, country, currency, star_rating, count(*) AS listings,
+  count(DISTINCT product_id) AS products, CAST(sum(num_ratings) AS BIGINT) AS total_ratings
+FROM ({ENRICHED}) GROUP BY CUBE (country, currency, star_rating)"""
+
+SUSPICIOUS_PRICES_SQL = f"""WITH l AS (
+  SELECT country, substring(title, 1, 15) AS title_prefix, product_id, price FROM ({ENRICHED}) WHERE price > 0 AND title IS NOT NULL),
+m AS (SELECT *, CAST(median(CAST(price AS DOUBLE)) OVER (PARTITION BY country, title_prefix) AS {MONEY}) AS median_price FROM l),
+d AS (SELECT *, CAST(median(CAST(abs(price - median_price) AS DOUBLE)) OVER (PARTITION BY country, title_prefix) AS {MONEY}) AS usual_distance FROM m)
+SELECT * FROM d WHERE abs(price - median_price) > 5 * usual_distance"""

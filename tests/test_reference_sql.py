@@ -68,6 +68,10 @@ CASES = [
     (archive.latest_listing_per_product_job, archive_sql.LATEST_OBSERVATIONS_SQL),
     (archive.listing_price_history_job, archive_sql.PRICE_VERSIONS_SQL),
     (archive.price_drop_alerts_job, archive_sql.PRICE_DROPS_SQL),
+    (archive.monthly_price_change_job, archive_sql.MONTHLY_PRICE_CHANGES_SQL),
+    (archive.listing_periods_job, archive_sql.LISTING_PERIODS_SQL),
+    (warehouse.warehouse_totals_job, warehouse_sql.TOTALS_AT_ALL_LEVELS_SQL),
+    (warehouse.suspicious_prices_job, warehouse_sql.SUSPICIOUS_PRICES_SQL),
     (archive.upsert_listing_snapshot_job, archive_sql.MERGED_SNAPSHOT_SQL),
     (etl.listings_etl_run_job, etl_sql.LOADED_WAREHOUSE_SQL),
     (etl.listings_etl_restart_job, etl_sql.LOADED_WAREHOUSE_SQL),
@@ -91,6 +95,14 @@ def test_job_matches_reference_sql(spark, connections, job, sql, name):
     assert_same_rows(spark_rows(df), expected, f"{job.__name__} on {name}")
 
 
+@pytest.mark.parametrize("name", DATASETS)
+def test_price_trends_match_reference_sql(spark, connections, name):
+    """Slopes through observations seconds apart are large, so they are compared by their ratio."""
+    found = {(r.asin, r.country): (r.observations, r.change_per_day) for r in archive.price_trend_per_product_job(spark, dataset(name)).collect()}
+    rows = connections[name].sql(archive_sql.PRICE_TRENDS_SQL).fetchall()
+    assert found == {(asin, country): (n, pytest.approx(slope, rel=1e-6, abs=1e-9)) for asin, country, n, slope in rows}
+
+
 NUMERIC_CASES = [
     (warehouse.title_prefix_price_spread_job, warehouse_sql.TITLE_PREFIX_SPREAD_SQL),
     (warehouse.ratings_share_by_country_job, warehouse_sql.RATINGS_SHARE_SQL),
