@@ -5,6 +5,9 @@ of a few symbols, so words fall into reduced words, and the one-edit neighbourho
 of a reduced word is small enough to be written out in full, replaced letters
 included. It is joined with the reduced words that occur, and the words behind each
 match are verified letter by letter.
+
+A neighbourhood grows with the square of the word's length, so very long words are
+matched by their ends instead: one edit leaves either end as it was.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ MIN_CHARS, MIN_COUNT = 6, 5
 RATIO = 5
 SYMBOLS = "01234567"
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
+# The longest word whose neighbourhood is written out.
+LONGEST = 40
 # What a task holds at a time.
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 1 << 16, 1 << 9
 
@@ -82,16 +87,30 @@ def neighbourhood(word: Column) -> Column:
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """(word, n, other, other_n): pairs of words of ``vocabulary`` (word, n) that are one edit apart, each pair once."""
-    cells = vocabulary.select("word", "n", reduced(F.col("word")).alias("cell"))
+    cells = vocabulary.where(F.length("word") <= LONGEST).select("word", "n", reduced(F.col("word")).alias("cell"))
     distinct = saved(cells.select("cell").distinct())
     variants = distinct.select(F.col("cell"), F.explode(neighbourhood(F.col("cell"))).alias("other_cell"))
     matches = variants.join(distinct.select(F.col("cell").alias("other_cell")), "other_cell")
     others = cells.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("cell").alias("other_cell"))
     once = (F.col("cell") != F.col("other_cell")) | (F.col("word") < F.col("other"))
-    return (
+    short = (
         matches.join(cells, "cell").join(others, "other_cell")
         .where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n")
     )
+    return short.unionByName(_near_long_words(vocabulary))
+
+
+def _near_long_words(vocabulary: DataFrame) -> DataFrame:
+    """The pairs of :func:`near_words` in which a word is longer than LONGEST."""
+    half = LONGEST // 2
+    ends = F.array(F.concat(F.lit("^"), F.left("word", F.lit(half))), F.concat(F.lit("$"), F.right("word", F.lit(half))))
+    words = vocabulary.where(F.length("word") >= LONGEST).select("word", "n", F.explode(ends).alias("end"))
+    others = words.select("end", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    longer = F.greatest(F.length("word"), F.length("other")) > LONGEST
+    return (
+        words.join(others, "end").where((F.col("word") < F.col("other")) & longer & (F.levenshtein("word", "other", 1) == 1))
+        .select("word", "n", "other", "other_n").distinct()
+    )
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
