@@ -36,10 +36,10 @@ from marketlens.sources.tables import job_dir, read_table
 END_ID = 0
 HEAD, TAIL = 12, 4
 INDEX_SCHEMA = "doc_id long, file string, offset long, ids_before long, n_ids long, id_bytes int"
-BYTES_PER_FILE = 1 << 27
+BYTES_PER_FILE = 1 << 26
 BYTES_AT_ONCE = 1 << 22  # Read from a file at a time.
 # What a task encodes at a time, and how many pieces of text it remembers the ids of.
-CHARS_AT_ONCE, KNOWN_PIECES, PIECE_CHARS = 1 << 20, 1 << 18, 40
+CHARS_AT_ONCE, KNOWN_PIECES, PIECE_CHARS = 1 << 22, 1 << 19, 40
 # Where a new pre-token surely starts: at a space that does not lie inside white space, and
 # at an ASCII character after a letter. Letters are those up to U+024F.
 INNER_SPACE = re.compile(r" (?<=\s )\s")
