@@ -13,9 +13,10 @@ from marketlens.operators.raw_products import money_columns, parsed_distinct_row
 from marketlens.plans.common import Inputs, output_table, write_report
 from marketlens.schema import ARCHIVE_DOC_KEY
 from marketlens.sources.tables import checkpointed
-from marketlens.sources.versioned import VersionedTable, compact
+from marketlens.sources.versioned import VersionedTable
 
 DEDUP_COLUMNS = (*ARCHIVE_DOC_KEY, "loaded_at", "doc")
+COMPACTED_FILE_BYTES = 1 << 29
 SNAPSHOT_DDL = "asin STRING, country STRING, observed_at TIMESTAMP, product_title STRING, price DECIMAL(20,6), source STRING"
 
 
@@ -147,10 +148,12 @@ def result_order_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_runs.result_order_change(Inputs(spark, tables_dir).product_archive)
 
 
-def compacted_archive(archive: VersionedTable) -> DataFrame:
-    """Rewrite an archive of many small appended batches into one folder and read it back.
+def compacted_archive(archive: VersionedTable, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
+    """Rewrite an archive of many small appended batches into files of about ``file_bytes`` of documents and read it back.
 
     The old files serve readers until the new ones are complete.
     """
-    compact(archive, max_folders=1)
+    rows = archive.read()
+    size = rows.agg(F.sum(F.octet_length("doc"))).first()[0] or 0
+    archive.overwrite(rows.repartition(-(-size // file_bytes) or 1))
     return archive.read()

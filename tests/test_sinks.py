@@ -9,10 +9,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.plans.archive import compacted_archive
 from marketlens.sources.fetch import land_pages, landing_table
 from marketlens.sources.jsonlines import scan_product_lines, write_product_lines
+from marketlens.sources.tables import read_table
 from marketlens.sources.versioned import VersionedTable
 from marketlens.sources.warehouse import write_partitioned_by_country
+from tests.conftest import dataset, spark_rows
 
 
 @pytest.fixture()
@@ -108,3 +111,14 @@ def test_compaction_keeps_rows_and_tokens(spark, folder):
     assert rows(table.read(), "x", "country") == before == [(1, "US"), (3, "US"), (9, "BR")]
     assert table.append(spark.createDataFrame([(7, "US")], "x INT, country STRING"), token="b1") is None
     assert not compact(table, max_folders=3)
+
+
+def test_compaction_leaves_fewer_files_with_the_same_rows(spark, folder):
+    documents = read_table(spark, dataset("odd"), "product_archive")
+    archive = VersionedTable(spark, os.path.join(folder, "archive"))
+    for batch in range(3):
+        archive.append(documents.where(F.pmod("page", F.lit(3)) == batch).repartition(4))
+    before = len(archive.read().inputFiles())
+    compacted = compacted_archive(archive, file_bytes=1 << 20)
+    assert 1 < len(compacted.inputFiles()) < before
+    assert spark_rows(compacted) == spark_rows(documents)
