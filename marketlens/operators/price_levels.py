@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from marketlens.operators.archive import first_loads, utc_day
 from marketlens.operators.markets import attach_market
 from marketlens.operators.raw_products import field, money_columns
 from marketlens.schema import MONEY
+from marketlens.sources.tables import checkpointed
 
 MONTH = "month"
 
@@ -86,3 +90,40 @@ def suspicious_prices(enriched: DataFrame, limit: float = 5) -> DataFrame:
     return listings.join(suspects.select(*model, "price", "median_price", "usual_distance"), [*model, "price"]).select(
         *model, "product_id", "price", "median_price", "usual_distance"
     )
+
+
+def purchasing_power(latest: DataFrame, base: str = "US") -> DataFrame:
+    """How much of each market's money buys what one unit buys in ``base``, judged by products that markets share.
+
+    ``latest`` has one row per (asin, country) with a price. Its logarithm is taken as the
+    product's worth plus the market's level, fitted by least squares. Without the worths,
+    which follow from the levels, one equation per market is left to solve. Markets that
+    no chain of shared products links to ``base`` have no row.
+    """
+    priced = latest.where("price > 0").select("asin", F.struct("country", F.log(F.col("price").cast("double")).alias("log")).alias("p"))
+    # One entry per market at most.
+    products = checkpointed(priced.groupBy("asin").agg(F.sort_array(F.collect_list("p")).alias("listed")))
+    mean = F.aggregate("listed.log", F.lit(0.0), lambda total, x: total + x) / F.size("listed")
+    totals = products.select(F.explode("listed").alias("p"), mean.alias("mean"), F.size("listed").alias("markets")).groupBy("p.country").agg(
+        F.count("*").alias("n"), F.count_if(F.col("markets") > 1).alias("shared"), F.sum(F.col("p.log") - F.col("mean")).alias("above")
+    ).orderBy("country").collect()
+    pairs = (
+        products.groupBy(F.col("listed.country").alias("markets")).agg(F.count("*").alias("n"))
+        .select("markets", (F.col("n") / F.size("markets")).alias("weight"), F.explode("markets").alias("a"))
+        .select("a", F.explode("markets").alias("b"), "weight").groupBy("a", "b").agg(F.sum("weight").alias("weight")).collect()
+    )
+    place = {r.country: i for i, r in enumerate(totals)}
+    equations = np.diag([float(r.n) for r in totals])
+    for r in pairs:
+        equations[place[r.a], place[r.b]] -= r.weight
+    linked, new = set(), {place[base]} if base in place else set()
+    while new:
+        linked |= new
+        new = {place[r.b] for r in pairs if place[r.a] in new} - linked
+    others = sorted(linked - {place.get(base)})
+    levels = dict.fromkeys(linked, 0.0)
+    levels.update(zip(others, np.linalg.solve(equations[np.ix_(others, others)], [totals[i].above for i in others]).tolist()))
+    return latest.sparkSession.createDataFrame(
+        [(totals[i].country, math.exp(level), totals[i].shared) for i, level in levels.items()],
+        "country string, units_per_us_dollar double, shared_products long",
+    )

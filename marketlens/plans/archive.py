@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import archive as archive_ops
-from marketlens.operators import currency, history, listing_runs, price_levels
+from marketlens.operators import currency, history, listing_runs, price_levels, product_sets
 from marketlens.operators import pages as page_ops
 from marketlens.operators.markets import attach_market
 from marketlens.operators.raw_products import money_columns, parsed_distinct_rows
@@ -148,6 +148,52 @@ def result_order_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_runs.result_order_change(Inputs(spark, tables_dir).product_archive)
 
 
+def products_found_together_job(spark: SparkSession, tables_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Sets of products that result pages keep showing together."""
+    return product_sets.products_found_together(Inputs(spark, tables_dir).product_archive, min_share)
+
+
+def fewest_searches_plan_job(spark: SparkSession, tables_dir: str, coverage: float = 0.95) -> DataFrame:
+    """Few saved searches that together still find nearly all products."""
+    return product_sets.fewest_searches(Inputs(spark, tables_dir).product_archive, coverage)
+
+
+def purchasing_power_by_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each market's money buys what one US dollar buys in the US."""
+    t = Inputs(spark, tables_dir)
+    return price_levels.purchasing_power(history.latest_priced_listings(t.product_archive, t.markets))
+
+
+def retire_old_batches(archive: VersionedTable, store: VersionedTable, keep_days: int = 90) -> DataFrame:
+    """Move batches older than ``keep_days`` that a later load of the same page has replaced to ``store``.
+
+    ``archive`` is partitioned by ``month``, and only months that lose batches are
+    rewritten. Age counts from the newest load. A batch leaves the archive only once
+    the store holds it. If a run stops in between, the next one finds it there and removes
+    it, without storing it twice. Returns the rows left.
+    """
+    rows = archive.read()
+    page, batch = ["search_id", "country", "page"], ["search_id", "country", "page", "loaded_at", "run_id"]
+    batches = checkpointed(rows.select(*batch, "month").distinct())
+    newest = batches.groupBy(*page).agg(F.max(F.struct("loaded_at", "run_id")).alias("newest"))
+    last = batches.agg(F.max(F.unix_micros("loaded_at"))).first()[0] or 0
+    old = batches.where(F.unix_micros("loaded_at") < last - keep_days * 86_400_000_000)
+    replaced = old.join(newest, page).where(F.struct("loaded_at", "run_id") < F.col("newest")).select(*batches.columns)
+    if store.exists():
+        stored = store.read().select(*batch).distinct()
+        leaving, new = batches.join(stored, batch, "left_semi").union(replaced).distinct(), replaced.join(stored, batch, "left_anti")
+    else:
+        leaving = new = replaced
+    leaving, new = checkpointed(leaving), checkpointed(new)
+    months = [r.month for r in leaving.select("month").distinct().collect()]
+    if months:
+        touched = rows.where(F.col("month").isin(months))
+        if not new.isEmpty():
+            store.append(touched.join(new, [*batch, "month"], "left_semi"))
+        archive.replace_partitions(touched.join(leaving, [*batch, "month"], "left_anti"), partitions=[(m,) for m in months])
+    return archive.read()
+
+
 def compacted_archive(archive: VersionedTable, file_bytes: int = COMPACTED_FILE_BYTES) -> DataFrame:
     """Rewrite an archive of many small appended batches into files of about ``file_bytes`` of documents and read it back.
 

@@ -21,14 +21,14 @@ def searches(spark):
     # Made-up saved searches, clean and dirty.
     return spark.createDataFrame(
         [
-            (1, "produtos", "products", "Iphone", 2, None),
-            (2, "cats", "category", "468642", 1, ["BR", "BR", "AU"]),
-            (3, "x", "Products", "Iphone", 1, None),
-            (4, "x", "deals", "Iphone", 1, None),
-            (5, "x", None, "Iphone", 1, None),
-            (6, "x", "products", " iphone  case ", 0, ["US"]),
-            (7, "x", "products", "Iphone", None, ["US"]),
-            (8, "x", "products", "Iphone", -1, ["US"]),
+            (1, "lamps", "products", "desk lamp", 2, None),
+            (2, "garden", "category", "7301", 1, ["BR", "BR", "AU"]),
+            (3, "x", "Products", "desk lamp", 1, None),
+            (4, "x", "deals", "desk lamp", 1, None),
+            (5, "x", None, "desk lamp", 1, None),
+            (6, "x", "products", " desk  lamp ", 0, ["US"]),
+            (7, "x", "products", "desk lamp", None, ["US"]),
+            (8, "x", "products", "desk lamp", -1, ["US"]),
         ],
         SEARCHES,
     )
@@ -41,10 +41,10 @@ def test_requests_expand_markets_and_pages(spark):
     }
     assert sorted(got) == [(1, "BR", 1), (1, "BR", 2), (1, "CA", 1), (1, "CA", 2), (1, "US", 1), (1, "US", 2), (2, "BR", 1)]
     assert got[(1, "BR", 2)] == {
-        "query": "Iphone", "page": "2", "country": "BR", "sort_by": "RELEVANCE",
+        "query": "desk lamp", "page": "2", "country": "BR", "sort_by": "RELEVANCE",
         "product_condition": "ALL", "is_prime": "false", "deals_and_discounts": "NONE",
     }
-    assert got[(2, "BR", 1)]["category_id"] == "468642" and "query" not in got[(2, "BR", 1)]
+    assert got[(2, "BR", 1)]["category_id"] == "7301" and "query" not in got[(2, "BR", 1)]
 
 
 def test_rejections_are_reported(spark):
@@ -68,7 +68,7 @@ def test_searches_to_reports(spark, fresh_output):
     layers = searches_to_reports(
         spark, searches(spark).where("search_id = 1"), default_markets(spark),
         lambda requests: fetch_search_pages(requests, made_up_service),
-        os.path.join(scratch, "landing"), "produtos", tables,
+        os.path.join(scratch, "landing"), "lamps", tables,
     )
     assert sorted(r.product_id for r in spark.table("int_produtos").collect()) == ["XBR", "XCA", "XUS"]
     assert [(r.title_prefix, float(r.min_price)) for r in layers["mts_menor_preco_iphone"].collect()] == [
