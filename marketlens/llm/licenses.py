@@ -5,12 +5,15 @@ template when the Dice coefficient of their sets of word bigrams reaches a
 threshold: twice the bigrams they share over the sum of both sizes. That bounds
 the size of passages worth comparing, and how many of a template's bigrams must lie
 that close together; most templates drop out of most documents by these bounds.
+
+Notices of different licences can differ in a single word. So the words that tell
+licences apart, such as version numbers and "NonCommercial", must agree as well.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -51,6 +54,29 @@ def _gnu_header(work: str, name: str, version: str) -> str:
     )
 
 
+# Terms of the Creative Commons licences, and what their versions are called.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    return {
+        f"CC-{short}-{version}": [
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {terms} {version} {kind} License.",
+            f"This work is licensed under the Creative Commons {terms} {version} License.",
+        ]
+        for short, terms in _CC_TERMS.items() for version, kind in _CC_VERSIONS.items()
+    }
+
+
 # Notices by which works name their licence, and the texts of short licences, by SPDX identifier.
 TEMPLATES = {
     "AGPL-3.0": [
@@ -67,17 +93,13 @@ TEMPLATES = {
     "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_START + _BSD_END],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", _BSD_START + _BSD_NAMES + _BSD_END],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution.",
     ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at",
     ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
@@ -91,7 +113,11 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "LGPL-2.1": [_gnu_header("library", "Lesser General", "2.1")],
+    "LGPL-2.0": [_gnu_header("library", "Library General", "2")],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _gnu_header("library", "Lesser General", "2.1"),
+    ],
     "LGPL-3.0": [
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         _gnu_header("library", "Lesser General", "3"),
@@ -104,16 +130,50 @@ TEMPLATES = {
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software, and to permit persons to whom the Software is furnished to do so.",
     ],
+    "MPL-1.1": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License.",
+    ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    **_creative_commons(),
+}
+for _name, _notices in TEMPLATES.items():
+    _notices.append(f"SPDX-License-Identifier: {_name}")
+
+# Words that tell licences apart; so does the word after "GNU".
+TERMS = {
+    "agpl", "apache", "bsd", "cc0", "eclipse", "epl", "gpl", "isc", "lgpl", "mit", "mozilla", "mpl", "nc", "nd",
+    "noncommercial", "noderivatives", "sa", "sharealike", "unlicense",
 }
+# Words that a version number follows, besides those terms.
+VERSION_FOLLOWS = {"attribution", "by", "license", "v", "version"}
 
 NOTICES = "array<struct<license: string, score: double, first_word: long, n_words: long>>"
 
 
 def normalised_words(text: str) -> list[str]:
-    """Lower-case words without punctuation, with one spelling of licence."""
-    return re.findall(r"\w+", text.lower().replace("licence", "license"))
+    """Lower-case words without punctuation, with one spelling of licence and of the terms that are also written apart."""
+    text = text.lower().replace("licence", "license").replace("noderivs", "noderivatives")
+    text = re.sub(r"\b(non|no|share)-(?=commercial|deriv|alike)", r"\1", text)
+    return re.findall(r"\bv(?=\d)|\w+", text)
+
+
+def deciding_terms(words: Sequence[str]) -> set[str]:
+    """The terms and version numbers that words name; 2.0 is 2."""
+    found, version, before = set(), "", ""
+    for word in [*words, ""]:
+        if word.isdigit() and (version or before in TERMS or before in VERSION_FOLLOWS):
+            version += f".{word}" if version else word
+        else:
+            if version:
+                found.add(version.removesuffix(".0"))
+            version = ""
+            if word in TERMS or before == "gnu":
+                found.add(word)
+        before = word
+    return found
 
 
 class TemplateIndex:
@@ -123,6 +183,7 @@ class TemplateIndex:
         self.threshold = threshold
         self.names: list[str] = []
         self.sizes: list[int] = []
+        self.terms: list[set[str]] = []
         self.holders: dict[tuple[str, str], list[int]] = {}
         for name in sorted(templates):
             for template in templates[name]:
@@ -132,6 +193,7 @@ class TemplateIndex:
                     self.holders.setdefault(bigram, []).append(len(self.names))
                 self.names.append(name)
                 self.sizes.append(len(bigrams))
+                self.terms.append(deciding_terms(words))
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, score, first word, number of words) of the notices in a text, in their order.
@@ -146,7 +208,7 @@ class TemplateIndex:
             if bigram in self.holders:
                 for template in self.holders[bigram]:
                     places.setdefault(template, []).append(place)
-        found = [match for template, at in places.items() for match in self._matches(template, at, bigrams)]
+        found = [match for template, at in places.items() for match in self._matches(template, at, bigrams, words)]
         found.sort(key=lambda m: (-m[1], -m[3], m[0], m[2]))
         taken = np.zeros(len(words) if found else 0, dtype=bool)
         kept = []
@@ -157,7 +219,13 @@ class TemplateIndex:
                 kept.append(match)
         return sorted(kept, key=lambda m: m[2])
 
-    def _matches(self, template: int, places: list[int], bigrams: list) -> list[tuple[str, float, int, int]]:
+    def _agrees(self, template: int, words: Sequence[str], start: int, end: int) -> bool:
+        """Whether a passage, with the rest of a version number it ends in, names the template's terms."""
+        while end < len(words) and words[end].isdigit():
+            end += 1
+        return deciding_terms(words[start:end]) == self.terms[template]
+
+    def _matches(self, template: int, places: list[int], bigrams: list, words: Sequence[str]) -> list[tuple[str, float, int, int]]:
         """The best passage from each place on that matches the template."""
         size, t = self.sizes[template], self.threshold
         fewest, widest = int(np.ceil(size * t / (2 - t) - 1e-9)), int(size * (2 - t) / t + 1e-9)
@@ -177,7 +245,7 @@ class TemplateIndex:
                     break
                 shared.add(bigrams[end])
                 score = 2 * len(shared) / (len(passage) + size)
-                if score >= t and (best is None or score > best[1]):
+                if score >= t and (best is None or score > best[1]) and self._agrees(template, words, places[i], end + 2):
                     best = (self.names[template], score, places[i], end + 2 - places[i])
             if best:
                 matches.append(best)
