@@ -115,3 +115,66 @@ def test_standard_licence_texts_go_by_their_own_names():
         "BSD-3-Clause": licenses._BSD_START + licenses._BSD_NAMES.replace("copyright holder", "University") + licenses._BSD_END,
     }
     assert {name: [m[0] for m in index.find("Some words. " + text)] for name, text in texts.items()} == {n: [n] for n in texts}
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", "CC-BY-NC-ND-3.0"),
+    ("This work is licensed under the Creative Commons Attribution 3.0 License.", "CC-BY-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-Share-Alike 3.0 License.", "CC-BY-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 5.0 International License.", None),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+    ("This work is licensed under the GNU General Public License, version 3.0.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 4.", None),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.", "MPL-1.1"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+    ("// SPDX-License-Identifier: MIT\nint main", "MIT"),
+    ("SPDX-License-Identifier: MIT-0", None),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+    ("SPDX-License-Identifier: Zlib", None),
+    ("All of this program and the accompanying materials are made available under the terms of the Eclipse Public "
+     "License v2.0 which is available at a web page", "EPL-2.0"),
+])
+def test_terms_and_versions_decide_between_alike_notices(notice, name):
+    found = licenses.TemplateIndex(licenses.TEMPLATES, licenses.THRESHOLD).find(f"Some words before. {notice} And after.")
+    assert [m[0] for m in found] == ([name] if name else [])
+
+
+def test_every_template_goes_by_its_own_name():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.THRESHOLD)
+    for name, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            assert [m[0] for m in index.find(notice)] == [name], notice
+
+
+def test_drawn_documents_are_first_in_the_pareto_order(spark):
+    chance = random.Random(7)
+    rows = [(i, " w" * int(chance.paretovariate(0.7)), chance.choice(["big"] * 5 + ["b", "a", None])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in mixing.mix_sizes(docs).collect()}
+    numbers = {r.doc_id: r.u for r in docs.select("doc_id", mixing.random_number().alias("u")).collect()}
+    unequal = 0
+    for source in ("big", "b", "a", None):
+        own = [found[i] for i, _, s in rows if s == source]
+        target, low, high = own[0].target, 0.0, 1e6
+        for _ in range(200):  # The factor by which the expected words are the target.
+            factor = (low + high) / 2
+            copies = {r.doc_id: min(2.0, factor * 2 ** (0.25 * (r["size"].bit_length() - 1))) for r in own}
+            low, high = (low, factor) if sum(copies[r.doc_id] * r["size"] for r in own) > target else (factor, high)
+        unequal += len(set(copies.values())) > 1
+        taken = {r.doc_id: int(copies[r.doc_id] + 1e-9) for r in own}
+        words = sum(taken[r.doc_id] * r["size"] for r in own)
+
+        def odds(r):
+            u, p = numbers[r.doc_id], copies[r.doc_id] - taken[r.doc_id]
+            return u / (1 - u) * (1 - p) / p
+
+        for r in sorted((r for r in own if copies[r.doc_id] - taken[r.doc_id] > 1e-9), key=odds):
+            if words + r["size"] / 2 > target:
+                break
+            taken[r.doc_id] += 1
+            words += r["size"]
+        assert {r.doc_id: r.taken for r in own} == {r.doc_id: taken[r.doc_id] * r["size"] for r in own}
+    assert unequal
