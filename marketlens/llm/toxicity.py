@@ -29,7 +29,6 @@ SAMPLE_DOCS = 2_500  # labelled documents per class that the models are fitted o
 THRESHOLD = 0.3
 DISCOUNT = 0.75
 MARGIN = 3.0
-TABLE_BITS = 21
 BYTES_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 50
 
@@ -66,24 +65,31 @@ def spell(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 class KeyedValues:
-    """A fixed-size table from 64-bit keys to numbers; of keys that meet in a place the largest value stays."""
+    """Numbers by 64-bit keys. Sorted by key, those whose keys begin alike lie together, most of them alone."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(np.abs(values), kind="stable")
-        keys, slots = keys[order], self._slots(keys[order])
-        self.tags = np.zeros(1 << TABLE_BITS, dtype=np.uint32)
-        self.values = np.zeros(1 << TABLE_BITS, dtype=np.float32)
-        self.tags[slots] = keys.astype(np.uint32)
-        self.values[slots] = values[order]
-
-    @staticmethod
-    def _slots(keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order].astype(np.float32)
+        bits = len(keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        starts = np.arange((1 << bits) + 1)
+        self.first = np.searchsorted((self.keys >> self.shift).astype(np.int64), starts).astype(np.int32)
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The value of each key, and whether it is in the table."""
-        slots = self._slots(keys)
-        return self.values[slots], self.tags[slots] == keys.astype(np.uint32)
+        """The value of each key, 0 if it has none, and whether it has one."""
+        values, known = np.zeros(len(keys), dtype=np.float32), np.zeros(len(keys), dtype=bool)
+        slots = (keys >> self.shift).astype(np.int64)
+        at, end = self.first[slots], self.first[slots + 1]
+        left = np.flatnonzero(at < end)
+        at, end, keys = at[left], end[left], keys[left]
+        while len(left):
+            same = self.keys[at] == keys
+            values[left[same]] = self.values[at[same]]
+            known[left[same]] = True
+            at += 1
+            more = ~same & (at < end)
+            left, at, end, keys = left[more], at[more], end[more], keys[more]
+        return values, known
 
 
 def _counted(texts: Sequence[str]) -> pd.DataFrame:
