@@ -1,13 +1,19 @@
-"""A small gated recurrent network that predicts the next class in sequences of word classes."""
+"""A small gated recurrent network that predicts the next class in sequences of word classes.
+
+The output is factored: classes that follow each other form a group, and the chance
+of a class is that of its group times that of the class within it. So each step takes
+two small softmaxes instead of a large one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 HIDDEN = 32
-STREAMS = 32  # sequences trained side by side
+GROUP = 32  # classes in a group
+STREAMS = 128  # sequences trained side by side
 TRAIN_WINDOW = 16  # steps that errors are carried back
 SCORE_WINDOW = 64  # steps scored at once
 STEP = 0.01
@@ -15,11 +21,15 @@ END = 0  # class of the end of a sequence, and what stands before its start
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function of ``x``, which it overwrites."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedNetwork:
-    """Gated recurrent units over the class before, and a softmax over the next class."""
+    """Gated recurrent units over the class before, and a factored softmax over the next class."""
 
     def __init__(self, class_counts: Sequence[float], seed: int = 0):
         """Starts out predicting every class by its share of ``class_counts``."""
@@ -30,8 +40,12 @@ class GatedNetwork:
             return chance.normal(0, 0.1, shape).astype(np.float32)
 
         shares = (np.asarray(class_counts, dtype=float) + 0.1) / (np.sum(class_counts) + 0.1 * n)
-        # Input and recurrent weights of the update gate, the reset gate and the new state; then the output.
-        self.parts = [small(n, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(HIDDEN, n), np.log(shares).astype(np.float32)]
+        groups = np.add.reduceat(shares, np.arange(0, n, GROUP))
+        # Input and recurrent weights of the update gate, the reset gate and the new state; then the output: groups, classes.
+        self.parts = [
+            small(n, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN),
+            small(HIDDEN, len(groups)), np.log(groups).astype(np.float32), small(HIDDEN, n), np.log(shares).astype(np.float32),
+        ]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts])
@@ -51,6 +65,52 @@ class GatedNetwork:
         proposed = np.tanh(inputs[:, 2 * HIDDEN :] + reset * own)
         return proposed + keep * (state - proposed), keep, reset, proposed, own
 
+    @staticmethod
+    def _by_group(classes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each group among the classes, with its columns and the places of its classes."""
+        groups = classes // GROUP
+        order = np.argsort(groups, kind="stable")
+        present, first = np.unique(groups[order], return_index=True)
+        for group, places in zip(present.tolist(), np.split(order, first[1:])):
+            yield slice(group * GROUP, (group + 1) * GROUP), places
+
+    def _log_chances(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each class after its state."""
+
+        def chances(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), chosen]
+            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        _, _, to_group, group_bias, to_class, class_bias = self.parts
+        likely = chances(states @ to_group + group_bias, classes // GROUP).astype(float)
+        for columns, places in self._by_group(classes):
+            scores = states[places] @ to_class[:, columns] + class_bias[columns]
+            likely[places] += chances(scores, classes[places] % GROUP)
+        return likely
+
+    def _output_slopes(self, states: np.ndarray, classes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Mean slopes of the loss by the four output parts, and by the states."""
+
+        def errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            scores -= scores.max(axis=1, keepdims=True)
+            np.exp(scores, out=scores)
+            scores /= scores.sum(axis=1, keepdims=True) * len(states)
+            scores[np.arange(len(scores)), chosen] -= 1 / len(states)
+            return scores
+
+        _, _, to_group, group_bias, to_class, class_bias = self.parts
+        error = errors(states @ to_group + group_bias, classes // GROUP)
+        slopes = [states.T @ error, error.sum(axis=0), np.zeros_like(to_class), np.zeros_like(class_bias)]
+        by_state = error @ to_group.T
+        for columns, places in self._by_group(classes):
+            own = states[places]
+            error = errors(own @ to_class[:, columns] + class_bias[columns], classes[places] % GROUP)
+            slopes[2][:, columns] = own.T @ error
+            slopes[3][columns] = error.sum(axis=0)
+            by_state[places] += error @ to_class[:, columns].T
+        return slopes, by_state
+
     def log_likelihoods(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each whole sequence of classes.
 
@@ -69,15 +129,15 @@ class GatedNetwork:
             for column, i in enumerate(order[:n]):
                 piece = sequences[i][start : start + steps]
                 classes[: len(piece), column] = piece
+            states, columns = [], []
             for row in classes:
                 n = int((row >= 0).sum())  # longer sequences stand first
                 state = self._advance(before[:n], state[:n])[0]
                 before = row[:n]
-                scores = state @ self.parts[2] + self.parts[3]
-                highest = scores.max(axis=1)
-                chosen = scores[np.arange(n), before]
-                scores -= highest[:, None]
-                total[:n] += chosen - highest - np.log(np.exp(scores, out=scores).sum(axis=1))
+                states.append(state)
+                columns.append(np.arange(n))
+            likely = self._log_chances(np.concatenate(states), classes[classes >= 0])
+            total += np.bincount(np.concatenate(columns), likely, len(total))
         result = np.empty_like(total)
         result[order] = total
         return result
@@ -109,17 +169,12 @@ class GatedNetwork:
             state = steps[-1][1]
         states = np.concatenate([s[1] for s in steps])
         after = after.ravel()
-        error = states @ self.parts[2] + self.parts[3]
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        there = np.flatnonzero(after >= 0)
-        scale = np.zeros(len(after), dtype=states.dtype)
-        scale[there] = 1 / max(len(there), 1)
-        error *= (scale / error.sum(axis=1))[:, None]
-        error[there, after[there]] -= scale[there]
-        slopes = [np.zeros_like(p) for p in self.parts]
-        slopes[2] = states.T @ error
-        slopes[3] = error.sum(axis=0)
-        from_output = (error @ self.parts[2].T).reshape(len(steps), -1, HIDDEN)
+        there = after >= 0
+        slopes = [np.zeros_like(p) for p in self.parts[:2]]
+        from_output = np.zeros_like(states)
+        output, from_output[there] = self._output_slopes(states[there], after[there])
+        slopes += output
+        from_output = from_output.reshape(len(steps), -1, HIDDEN)
         inputs = np.empty((*before.shape, 3 * HIDDEN), dtype=states.dtype)
         back = np.zeros_like(state)
         for t in range(len(steps) - 1, -1, -1):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketlens.llm import language, lm, toxicity
-from marketlens.llm.recurrent import END, HIDDEN, GatedNetwork
+from marketlens.llm.recurrent import END, GROUP, HIDDEN, GatedNetwork
 from tests.llm.conftest import words
 
 ALPHABETS = {"en": "abdehinorst", "de": "aeinrstßüök", "fr": "aeilnrstéèu"}
@@ -63,16 +63,19 @@ def test_toxic_words_are_told_from_rare_ones(spark):
 
 def test_network_slopes_match_differences():
     chance = np.random.default_rng(4)
-    network = GatedNetwork(np.ones(7))
+    network = GatedNetwork(np.ones(80))  # Three groups, the last of them smaller.
     network.parts = [p.astype(float) * 3 for p in network.parts]
-    before, after, state = chance.integers(0, 7, (5, 4)), chance.integers(0, 7, (5, 4)), chance.normal(size=(4, HIDDEN))
+    before, after, state = chance.integers(0, 80, (5, 4)), chance.integers(0, 80, (5, 4)), chance.normal(size=(4, HIDDEN))
 
     def loss() -> float:
         total, now = 0.0, state
         for b, a in zip(before, after):
             now = network._advance(b, now * (b != END)[:, None])[0]
-            scores = now @ network.parts[2] + network.parts[3]
-            total -= (scores[np.arange(4), a] - np.log(np.exp(scores).sum(axis=1))).sum()
+            groups = np.exp(now @ network.parts[2] + network.parts[3])
+            classes = np.exp(now @ network.parts[4] + network.parts[5])
+            for i, own in enumerate(a):
+                group = classes[i, own // GROUP * GROUP : (own // GROUP + 1) * GROUP]
+                total -= math.log(groups[i, own // GROUP] / groups[i].sum() * classes[i, own] / group.sum())
         return total / 20
 
     slopes, _ = network._slopes(before, after, state)
@@ -126,3 +129,15 @@ def test_every_document_teaches_the_network(spark):
         model.network = untrained
         lm.train_network(docs.where(f"doc_id = {i}"), model)
         assert not np.array_equal(model.network.flat(), untrained.flat())
+
+
+@pytest.mark.parametrize("n", [0, 1, 5, 100_000])
+def test_no_learned_value_is_lost(n):
+    chance = np.random.default_rng(8)
+    keys = np.unique(np.r_[chance.integers(0, 1 << 63, n, dtype=np.uint64), np.arange(min(n, 50), dtype=np.uint64)])
+    values = chance.normal(size=len(keys))
+    table = toxicity.KeyedValues(keys, values)
+    found, known = table.get(keys)
+    assert known.all() and found == pytest.approx(values, abs=1e-6)
+    found, known = table.get(np.setdiff1d(np.r_[keys + np.uint64(1), np.uint64(1 << 63)], keys))
+    assert not known.any() and not found.any()
