@@ -78,14 +78,15 @@ class GatedNetwork:
         """Natural log-probability of each class after its state."""
 
         def chances(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), chosen]
-            return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            scores -= scores.max(axis=0)
+            own = scores[chosen, np.arange(len(chosen))]
+            return own - np.log(np.exp(scores, out=scores).sum(axis=0))
 
         _, _, to_group, group_bias, to_class, class_bias = self.parts
-        likely = chances(states @ to_group + group_bias, classes // GROUP).astype(float)
+        # One column per state, as sums along long rows are faster.
+        likely = chances(to_group.T @ states.T + group_bias[:, None], classes // GROUP).astype(float)
         for columns, places in self._by_group(classes):
-            scores = states[places] @ to_class[:, columns] + class_bias[columns]
+            scores = to_class[:, columns].T @ states[places].T + class_bias[columns, None]
             likely[places] += chances(scores, classes[places] % GROUP)
         return likely
 
@@ -93,22 +94,22 @@ class GatedNetwork:
         """Mean slopes of the loss by the four output parts, and by the states."""
 
         def errors(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-            scores -= scores.max(axis=1, keepdims=True)
+            scores -= scores.max(axis=0)
             np.exp(scores, out=scores)
-            scores /= scores.sum(axis=1, keepdims=True) * len(states)
-            scores[np.arange(len(scores)), chosen] -= 1 / len(states)
+            scores /= scores.sum(axis=0) * len(states)
+            scores[chosen, np.arange(len(chosen))] -= 1 / len(states)
             return scores
 
         _, _, to_group, group_bias, to_class, class_bias = self.parts
-        error = errors(states @ to_group + group_bias, classes // GROUP)
-        slopes = [states.T @ error, error.sum(axis=0), np.zeros_like(to_class), np.zeros_like(class_bias)]
-        by_state = error @ to_group.T
+        error = errors(to_group.T @ states.T + group_bias[:, None], classes // GROUP)
+        slopes = [(error @ states).T, error.sum(axis=1), np.zeros_like(to_class), np.zeros_like(class_bias)]
+        by_state = error.T @ to_group.T
         for columns, places in self._by_group(classes):
             own = states[places]
-            error = errors(own @ to_class[:, columns] + class_bias[columns], classes[places] % GROUP)
-            slopes[2][:, columns] = own.T @ error
-            slopes[3][columns] = error.sum(axis=0)
-            by_state[places] += error @ to_class[:, columns].T
+            error = errors(to_class[:, columns].T @ own.T + class_bias[columns, None], classes[places] % GROUP)
+            slopes[2][:, columns] = (error @ own).T
+            slopes[3][columns] = error.sum(axis=1)
+            by_state[places] += error.T @ to_class[:, columns].T
         return slopes, by_state
 
     def log_likelihoods(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
@@ -161,13 +162,14 @@ class GatedNetwork:
 
     def _slopes(self, before: np.ndarray, after: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Mean slopes of the loss over one window, and the state after it."""
-        steps, kept = [], []
-        for classes in before:
-            kept.append((classes != END)[:, None])  # each sequence starts from nothing
-            state = state * kept[-1]
-            steps.append((state, *self._advance(classes, state)))
+        steps = []
+        kept = (before != END)[:, :, None].astype(state.dtype)  # each sequence starts from nothing
+        for classes, goes_on in zip(before, kept):
+            old = state * goes_on
+            steps.append((old, *self._advance(classes, old)))
             state = steps[-1][1]
-        states = np.concatenate([s[1] for s in steps])
+        old, states, keep, reset, proposed, own = map(np.stack, zip(*steps))
+        states = states.reshape(-1, HIDDEN)
         after = after.ravel()
         there = after >= 0
         slopes = [np.zeros_like(p) for p in self.parts[:2]]
@@ -175,18 +177,25 @@ class GatedNetwork:
         output, from_output[there] = self._output_slopes(states[there], after[there])
         slopes += output
         from_output = from_output.reshape(len(steps), -1, HIDDEN)
-        inputs = np.empty((*before.shape, 3 * HIDDEN), dtype=states.dtype)
-        back = np.zeros_like(state)
+        # What the slope by a state is multiplied with on its way to the new state and to both gates.
+        to_gate = (old - proposed) * keep * (1 - keep)
+        to_new = (1 - keep) * (1 - proposed**2)
+        to_own = to_new * reset
+        to_reset = to_own * own * (1 - reset)
+        recurrent = np.empty((*before.shape, 3 * HIDDEN), dtype=states.dtype)
+        paths = recurrent.reshape(*before.shape, 3, HIDDEN)
+        factors = np.stack([to_gate, to_reset, to_own], axis=2)
+        weights = np.ascontiguousarray(self.parts[1].T)
+        backs, back = from_output, np.zeros_like(state)
         for t in range(len(steps) - 1, -1, -1):
-            old, _, keep, reset, proposed, own = steps[t]
-            back = back + from_output[t]
-            new = back * (1 - keep) * (1 - proposed**2)
-            gate = back * (old - proposed) * keep * (1 - keep)
-            forget = new * own * reset * (1 - reset)
-            recurrent = np.concatenate([gate, forget, new * reset], axis=1)
-            slopes[1] += old.T @ recurrent
-            inputs[t] = np.concatenate([gate, forget, new], axis=1)
-            back = (back * keep + recurrent @ self.parts[1].T) * kept[t]
+            backs[t] += back
+            np.multiply(backs[t][:, None], factors[t], out=paths[t])
+            back = recurrent[t] @ weights
+            back += backs[t] * keep[t]
+            back *= kept[t]
+        slopes[1] = old.reshape(-1, HIDDEN).T @ recurrent.reshape(-1, 3 * HIDDEN)
+        inputs = recurrent  # they differ in the new state alone
+        inputs[:, :, 2 * HIDDEN :] = backs * to_new
         order = np.argsort(before, axis=None, kind="stable")
         classes, first = np.unique(before.ravel()[order], return_index=True)
         slopes[0][classes] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
