@@ -123,30 +123,39 @@ def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-def search_result_overlap(archive: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Ordered pairs of searches per market where the other one returns at least ``min_share`` of the first one's products.
+def overlap_candidates(products: DataFrame, min_share: float) -> DataFrame:
+    """Ordered pairs of searches that may share ``min_share`` of the first one's ``products`` (country, search_id, asin).
 
-    To share that many of its n products, another search must return one of the
-    first one's n - ceil(min_share * n) + 1 rarest. Only those are matched to find
-    candidates, so products that all searches return do not multiply the pairs.
+    To share m of its n products, another search must return at least k of the first
+    one's n - m + k rarest, for any k up to m. Half of m is asked for here: products that
+    all searches return are hardly matched, and few pairs pass by chance.
     """
-    products = checkpointed(
-        archive.select("country", "search_id", asin_of().alias("asin"))
-        .where("asin IS NOT NULL AND search_id IS NOT NULL").distinct()
-    )
     popularity = products.groupBy("country", "asin").agg(F.count("*").alias("searches"))
     search = Window.partitionBy("country", "search_id")
+    needed = F.greatest(F.ceil(F.col("products") * min_share - 1e-9), F.lit(1))
     ranked = (
         products.join(popularity, ["country", "asin"])
         .withColumn("products", F.count("*").over(search))
         .withColumn("place", F.row_number().over(search.orderBy("searches", "asin")))
+        .withColumn("enough", F.ceil(needed / 2))
     )
-    needed = F.greatest(F.ceil(F.col("products") * min_share - 1e-9), F.lit(1))
-    rare = ranked.where(F.col("place") <= F.col("products") - needed + 1)
+    rare = ranked.where(F.col("place") <= F.col("products") - needed + F.col("enough"))
+    other = products.withColumnRenamed("search_id", "other_search_id")
+    return (
+        rare.join(other, ["country", "asin"]).where("search_id != other_search_id")
+        .groupBy("country", "search_id", "other_search_id", "products", "enough").agg(F.count("*").alias("shared"))
+        .where("shared >= enough").select("country", "search_id", "other_search_id", "products")
+    )
+
+
+def search_result_overlap(archive: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Ordered pairs of searches per market where the other one returns at least ``min_share`` of the first one's products."""
+    products = checkpointed(
+        archive.select("country", "search_id", asin_of().alias("asin"))
+        .where("asin IS NOT NULL AND search_id IS NOT NULL").distinct()
+    )
+    pairs = overlap_candidates(products, min_share)
     other = products.withColumnRenamed("search_id", "other_search_id")
-    pairs = rare.join(other, ["country", "asin"]).where("search_id != other_search_id").select(
-        "country", "search_id", "other_search_id", "products"
-    ).distinct()
     common = pairs.join(products, ["country", "search_id"]).join(other, ["country", "other_search_id", "asin"])
     return (
         common.groupBy("country", "search_id", "other_search_id").agg(

@@ -55,6 +55,16 @@ def test_search_overlap_matches_all_pairs(spark, min_share):
     assert {tuple(r) for r in overlap.collect()} == expected
 
 
+def test_searches_that_share_few_products_are_not_compared_in_full(spark):
+    # Any two of the first eleven searches share one of their ten products.
+    found = {s: {f"{min(s, o)}-{max(s, o)}" for o in range(11) if o != s} for s in range(11)}
+    found[11] = found[0]
+    rows = [("US", s, a) for s, own in found.items() for a in own]
+    products = spark.createDataFrame(rows, "country string, search_id long, asin string")
+    pairs = archive.overlap_candidates(products, 0.5).collect()
+    assert {(p.search_id, p.other_search_id, p.products) for p in pairs} == {(0, 11, 10), (11, 0, 10)}
+
+
 def test_delay_percentiles_are_exact_for_small_groups(spark):
     chance = random.Random(2)
     delays = {c: [chance.randrange(1, 10**9) for _ in range(n)] for c, n in (("US", 99), ("BR", 1), ("CA", 40))}
