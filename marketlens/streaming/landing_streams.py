@@ -36,10 +36,10 @@ def fetch_day():
 
 
 def new_fetches(batch: DataFrame, seen: VersionedTable) -> DataFrame:
-    """The batch's fetches that ``seen`` (partitioned by day of fetch) does not hold yet, each once.
+    """The batch's fetches that ``seen`` does not hold yet, each once.
 
     Stored-twice copies may arrive at any distance from each other, so the keys
-    are kept for good; only the batch's own days are read.
+    are kept for good; files without any of the batch's days are skipped by their footers.
     """
     once = page_ops.distinct_fetches(batch).withColumn("day", fetch_day())
     days = [r.day for r in once.select("day").distinct().collect()]
