@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
@@ -90,3 +91,18 @@ def test_response_files_are_read_whole(spark):
     assert sorted((r.country, r.page, r.file_name) for r in rows) == [("BR", 2, "produtos.json"), ("US", 1, "produtos.json")]
     assert all(json.loads(r.body)["data"]["products"][1] == {"y": "ü"} for r in rows)
     assert scan_response_files(spark, root).select(F.col("body")).count() == 2
+
+
+def test_many_small_response_files_are_read_by_few_tasks(spark):
+    root = tempfile.mkdtemp(prefix="marketlens-files-")
+    # Made-up response files, some of them compressed.
+    bodies = [f'{{\n"ü": {i}}}\r\n' for i in range(300)]
+    for i, body in enumerate(bodies):
+        with open(os.path.join(root, f"{i}.json"), "wb") as handle:
+            handle.write(body.encode())
+    with gzip.open(os.path.join(root, "packed.json.gz"), "wb") as handle:
+        handle.write(bodies[0].encode())
+    files = scan_response_files(spark, root)
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(r.body for r in files.collect()) == sorted(bodies)
+    assert [r.body for r in scan_response_files(spark, root, "*.json.gz").collect()] == bodies[:1]
