@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,12 +40,11 @@ INDEX_SCHEMA = "doc_id long, file string, offset long, ids_before long, n_ids lo
 BYTES_PER_FILE = 1 << 26
 BYTES_AT_ONCE = 1 << 22  # Read from a file at a time.
 # What a task encodes at a time, and how many pieces of text it remembers the ids of.
-CHARS_AT_ONCE, KNOWN_PIECES, PIECE_CHARS = 1 << 22, 1 << 19, 40
-# Where a new pre-token surely starts: at a space that does not lie inside white space, and
-# at an ASCII character after a letter. Letters are those up to U+024F.
-INNER_SPACE = re.compile(r" (?<=\s )\s")
-AFTER_LETTER = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ])([!-@[-`{-~\n])")
-PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+BYTES_TO_ENCODE, KNOWN_PIECES, PIECE_BYTES = 1 << 22, 1 << 19, 40
+# Pieces that are one pre-token each: letters, digits or marks, with a space before them or not.
+PRE_TOKEN = re.compile(
+    rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8][\x80-\xbf])+|[0-9]+|[!-/:-@[-`{-~]+)"
+)
 
 
 def default_tokenizer() -> str:
@@ -98,6 +98,53 @@ def masked_checksums(data: bytes, sizes: np.ndarray) -> np.ndarray:
 
 
 # -- encoding ------------------------------------------------------------------------
+# Kinds of bytes: letters (with accents up to U+024F, both bytes), digits, marks, the apostrophe,
+# the space, other white space, first bytes of characters that are no white space, and the rest.
+LETTER, DIGIT, MARK, APOSTROPHE, SPACE, BLANK, SOLID, OTHER = range(8)
+
+
+def _kind(byte: int) -> int:
+    char = chr(byte)
+    if byte >= 128:
+        return SOLID if byte >= 0xC3 and byte not in (0xE1, 0xE2, 0xE3) else OTHER
+    if 0x1C <= byte < 0x20:  # White space to Python, but not to the tokenizer.
+        return OTHER
+    if char.isspace():
+        return SPACE if char == " " else BLANK
+    return LETTER if char.isalpha() else DIGIT if char.isdigit() else APOSTROPHE if char == "'" else MARK
+
+
+# Pairs of kinds between which a new pre-token surely starts. "'s" is one, so no letter is cut
+# from an apostrophe, and white space is cut only before a space that a word follows.
+CUTS = {(a, b) for a in (LETTER, DIGIT, MARK, APOSTROPHE) for b in (SPACE, BLANK)}
+CUTS |= {(LETTER, DIGIT), (LETTER, MARK), (LETTER, APOSTROPHE), (DIGIT, LETTER), (DIGIT, MARK), (DIGIT, APOSTROPHE)}
+CUTS |= {(MARK, LETTER), (MARK, DIGIT), (APOSTROPHE, DIGIT)}
+WORD_AFTER_SPACE = {(SPACE, b) for b in (LETTER, DIGIT, MARK, APOSTROPHE, SOLID)}
+KINDS = bytes(map(_kind, range(256)))
+ACCENTED = bytes(0xC3 <= byte <= 0xC8 for byte in range(256))
+PAIRS = bytes(((i >> 3, i & 7) in CUTS) + 2 * ((i >> 3, i & 7) in WORD_AFTER_SPACE) for i in range(64)) + bytes(192)
+
+
+def piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where to cut UTF-8 texts, one after another in ``data``, so that each piece is encoded as in its text.
+
+    ``text_starts`` are those of the texts that are not empty.
+    """
+    raw = data.tobytes()
+    kinds = np.frombuffer(bytearray(raw.translate(KINDS)), np.uint8)
+    accented = np.frombuffer(raw.translate(ACCENTED), np.bool_)[:-1] & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    kinds[:-1][accented] = LETTER
+    kinds[1:][accented] = LETTER
+    pairs = np.frombuffer((kinds[:-1] * np.uint8(8) + kinds[1:]).tobytes().translate(PAIRS), np.uint8)
+    cut = np.zeros(len(data), np.bool_)
+    cut[1:] = pairs & 1
+    word_follows = pairs >= 2
+    word_follows[text_starts[1:] - 1] = False
+    cut[:-1] |= word_follows
+    cut[text_starts] = True
+    return np.flatnonzero(cut)
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, each different piece once.
 
@@ -109,48 +156,53 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # Their strings in a text are ordinary text.
         self.id_type = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # The tokenizer's tokens are written with one visible character for each byte.
+        hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+        self.letters = "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def packed(self, ids: list[int]) -> bytes:
         return array(self.id_type, ids).tobytes()
 
-    def _merged(self, pieces: set[str]) -> None:
-        """Add the ids of ``pieces``."""
-        # A plain word is one pre-token, so merging alone does.
-        merge = self.tokenizer.model.tokenize
-        words = set(filter(PLAIN_WORD.fullmatch, pieces))
-        self.known.update((word, self.packed([t.id for t in merge(word.replace(" ", self.space))])) for word in words)
-        others = list(pieces - words)
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.known.update((piece, self.packed(e.ids)) for piece, e in zip(others, encoded))
-
-    def _learn(self, pieces: set[str]) -> set[str]:
-        """Add the ids of those ``pieces`` that are not known, from the ids of their words and marks; return what was added."""
-        missing = pieces.difference(self.known)
-        parts = {
-            piece: [piece] if "\0" in piece else AFTER_LETTER.sub("\\1\0\\2", piece).split("\0")
-            for piece in missing if piece not in self.older
-        }
-        small = {part for own in parts.values() for part in own}.difference(self.known)
-        again = small.union(missing).intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in again)
-        self._merged(small - again)
-        self.known.update((piece, b"".join([self.known[part] for part in own])) for piece, own in parts.items())
-        return small | missing
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed one after another."""
+    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of different ``pieces``, each packed."""
         if len(self.known) > KNOWN_PIECES:  # Pieces not used for long are forgotten.
             self.known, self.older = {}, self.known
-        cut = [[text] if "\0" in text or INNER_SPACE.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        added = self._learn({piece for text in cut for piece in text})
-        ids = [b"".join([self.known[piece] for piece in text]) for text in cut]
-        for piece in added:
-            if len(piece) > PIECE_CHARS:
-                del self.known[piece]
-        return ids
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        merge, others = self.tokenizer.model.tokenize, []
+        for i in missing:
+            piece = pieces[i]
+            found[i] = self.older.get(piece)
+            if found[i] is None:
+                if PRE_TOKEN.fullmatch(piece):  # Merging alone does.
+                    found[i] = self.packed([t.id for t in merge(piece.decode("latin-1").translate(self.letters))])
+                else:
+                    others.append(i)
+        encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in others], add_special_tokens=False)
+        for i, one in zip(others, encoded):
+            found[i] = self.packed(one.ids)
+        self.known.update((pieces[i], found[i]) for i in missing if len(pieces[i]) <= PIECE_BYTES)
+        return found
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        """The ids of each text, packed one after another."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())).cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        if not len(data):
+            return [b""] * len(texts)
+        ends = ends - ends[0]
+        starts = piece_starts(data, ends[:-1][ends[1:] > ends[:-1]])
+        limits = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, limits, pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        _, offsets, packed = ids.buffers()
+        cuts = np.frombuffer(offsets, np.int64)[np.searchsorted(starts, ends)].tolist()
+        packed = packed.to_pybytes()
+        return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -183,15 +235,15 @@ def unframed(data: bytes) -> list[bytes]:
     return payloads
 
 
-def _text_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Documents in groups of about CHARS_AT_ONCE characters."""
-    start, texts, size = 0, [], 0
-    for i, text in enumerate(batch.column("text")):
-        texts.append(text.as_py())
-        size += len(texts[-1])
-        if size >= CHARS_AT_ONCE or i == batch.num_rows - 1:
-            yield batch.column("doc_id").slice(start, len(texts)), texts
-            start, texts, size = i + 1, [], 0
+def _text_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Documents in groups of about BYTES_TO_ENCODE."""
+    sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = min(int(np.searchsorted(sizes, before + BYTES_TO_ENCODE)) + 1, batch.num_rows)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def _writer(folder: str, tokenizer: str, end_id: int):
@@ -199,21 +251,21 @@ def _writer(folder: str, tokenizer: str, end_id: int):
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.records"
         out, offset, before = None, 0, 0
         for batch in batches:
-            for doc_ids, texts in _text_groups(batch):
+            for docs in _text_groups(batch):
                 if out is None:
                     system, path = fs.FileSystem.from_uri(folder)
                     out = system.open_output_stream(f"{path}/{name}")
                 encoder = _encoder(tokenizer)
                 end = encoder.packed([end_id])
-                data, sizes = framed([ids + end for ids in encoder.encode(texts)])
+                data, sizes = framed([ids + end for ids in encoder.encode(docs.column("text"))])
                 out.write(data)
                 n_ids = (sizes - HEAD - TAIL) // len(end)
                 offsets = offset + np.cumsum(sizes) - sizes
                 ids_before = before + np.cumsum(n_ids) - n_ids
                 offset, before = offset + len(data), before + int(n_ids.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.array([name] * len(texts)),
-                     pa.array(offsets), pa.array(ids_before), pa.array(n_ids), pa.array([len(end)] * len(texts), pa.int32())],
+                    [docs.column("doc_id"), pa.array([name] * len(sizes)),
+                     pa.array(offsets), pa.array(ids_before), pa.array(n_ids), pa.array([len(end)] * len(sizes), pa.int32())],
                     ["doc_id", "file", "offset", "ids_before", "n_ids", "id_bytes"],
                 )
         if out is not None:

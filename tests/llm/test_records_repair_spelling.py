@@ -43,6 +43,14 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert encoder.encode(texts) == [encoder.packed(e.ids) for e in whole]
 
 
+def test_words_are_encoded_once_whatever_marks_surround_them():
+    words, marks = ["Lampe", "été", "naïve", "12"], [".", ",", "!!", ")", "?", ";"]
+    encoder = records.PieceEncoder(records.default_tokenizer())
+    encoder.encode([f"{mark}{word}{mark} {word}{other}" for word in words for mark in marks for other in marks])
+    # Each word with and without a space before it, and each mark.
+    assert len(encoder.known) <= 2 * len(words) + len(marks)
+
+
 def test_records_hold_every_document_in_order(spark, odd_docs, no_docs):
     folder = Path(tempfile.mkdtemp(prefix="records-"))
     index = records.write_records(odd_docs, f"file://{folder}", records.default_tokenizer(), bytes_per_file=20_000)
